@@ -12,9 +12,11 @@ from collections.abc import Callable, Iterator
 from datetime import datetime
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+import regwatch
 from regwatch.functions.text import pdf_text
 from regwatch.operators.rubric import FLAG_PATTERNS, KIND_PATTERNS, SENTENCE_BREAK
 
@@ -110,10 +112,12 @@ def extract_with_rules(documents: DataFrame, text_col: str = "text",
     """
     sentences = F.filter(F.split(F.coalesce(F.col(text_col), F.lit("")), SENTENCE_BREAK),
                          lambda s: s != "")
+    def shows(include: list[str], exclude: list[str]):
+        return lambda s: _matches_any(s, include) & ~_matches_any(s, exclude)
+
     cols = [F.col("company_number")]
     for flag in FLAGS:
-        inc, exc = FLAG_PATTERNS[flag]["include"], FLAG_PATTERNS[flag]["exclude"]
-        hits = F.filter(sentences, lambda s, inc=inc, exc=exc: _matches_any(s, inc) & ~_matches_any(s, exc))
+        hits = F.filter(sentences, shows(FLAG_PATTERNS[flag]["include"], FLAG_PATTERNS[flag]["exclude"]))
         cols.append((F.size(hits) > 0).alias(flag))
         cols.append(F.coalesce(F.try_element_at(hits, F.lit(1)), F.lit("")).alias(EVIDENCE_COLUMNS[flag]))
     kind = F.lit(UNKNOWN_KIND)
@@ -157,6 +161,8 @@ def extract_with_model(documents: DataFrame, client_factory: Callable[[], Callab
     with the run's ``requested_at``; write it out before parsing so retried
     tasks and reruns make no new calls.
     """
+    # Ship this package's code inside the task, so workers need no install of it.
+    cloudpickle.register_pickle_by_value(regwatch)
     stamp = pd.Timestamp(requested_at)
     stamp = stamp.tz_localize("UTC") if stamp.tzinfo is None else stamp.tz_convert("UTC")
 

@@ -13,12 +13,11 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from regwatch import AS_OF, schemas
 from regwatch.operators import documents, enrichment, extraction, network, scoring, silver, star
 from regwatch.sources.raw import RawTables
-from regwatch.sources.store import Warehouse
+from regwatch.sources.store import Warehouse, read_or_empty
 
 
 class Pipeline:
@@ -114,7 +113,9 @@ class Pipeline:
     @cached_property
     def extracted(self) -> DataFrame:
         if not self.with_extraction:
-            return self.spark.createDataFrame([], schemas.EXTRACTED_FLAGS)
+            # The extraction step has not run: its table is absent and reads as empty.
+            path = self.warehouse.table_root("ai_extracted_flags") if self.warehouse else None
+            return read_or_empty(self.spark, path, schemas.EXTRACTED_FLAGS)
         return self._keep("ai_extracted_flags", self._parsed_replies[0])
 
     @cached_property
@@ -144,8 +145,3 @@ class Pipeline:
     def fact_filing(self) -> DataFrame:
         return self._keep("fact_filing", star.fact_filing(self.filings))
 
-    def empty_extracted(self) -> DataFrame:
-        return self.spark.createDataFrame([], schemas.EXTRACTED_FLAGS)
-
-    def count_rows(self, df: DataFrame) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("rows"))

@@ -20,8 +20,10 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str | None, schema: str | StructType) -> DataFrame:
     """The table at ``path``, or an empty table of ``schema`` when it was never written."""
+    if path is None:
+        return spark.createDataFrame([], schema)
     try:
         return spark.read.schema(schema).parquet(path)
     except Exception as err:
@@ -59,8 +61,11 @@ class Warehouse:
         self.root = root.rstrip("/")
         self._current: dict[str, str] = {}
 
+    def table_root(self, name: str) -> str:
+        return os.path.join(self.root, name)
+
     def snapshot_path(self, name: str) -> str:
-        return os.path.join(self.root, name, f"snapshot-{uuid.uuid4().hex[:12]}")
+        return os.path.join(self.table_root(name), f"snapshot-{uuid.uuid4().hex[:12]}")
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as the new version of ``name`` and return it as stored."""
@@ -72,7 +77,7 @@ class Warehouse:
     def path(self, name: str) -> str | None:
         return self._current.get(name)
 
-    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
+    def read(self, name: str, schema: str | StructType | None = None) -> DataFrame:
         path = self._current.get(name)
         if path is None:
             if schema is None:
