@@ -31,8 +31,9 @@ ENTITY_TOKENS = r"(&#[0-9]+;|&#[xX][0-9a-fA-F]+;|&[A-Za-z][A-Za-z0-9]*;|&|[^&]+)
 # Unicode separators (no-break space included), U+001C-U+001F and U+0085.
 WHITE_SPACE = r"[\s\p{Z}\x{1C}-\x{1F}\x{85}]"
 STRIP = rf"^{WHITE_SPACE}+|{WHITE_SPACE}+$"
-# A string shown by a PDF text operator, with its escaped characters.
-PDF_SHOW_TEXT = r"\(((?:[^()\\]|\\.)*)\)\s*Tj"
+# A string shown by a PDF text operator, with its escaped characters. Runs of
+# plain characters are matched whole, so the engine does not branch per character.
+PDF_SHOW_TEXT = r"\(([^()\\]*(?:\\.[^()\\]*)*)\)\s*Tj"
 
 
 def _entity_map() -> Column:

@@ -38,8 +38,9 @@ def latest_accounts(enrichment: DataFrame) -> DataFrame:
         i.description.alias("accounts_type"),
     ))
     best = F.array_min(keyed)
-    return (enrichment.select("company_number", best.alias("b"))
-            .where(F.col("b").isNotNull())
+    # Exploding a zero- or one-element array drops companies without a candidate.
+    # A filter on ``best`` would be pushed below the projection and parse twice.
+    return (enrichment.select("company_number", F.explode(F.array_compact(F.array(best))).alias("b"))
             .select("company_number", "b.filing_date", "b.accounts_type", "b.doc_url"))
 
 

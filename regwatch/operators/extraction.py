@@ -60,9 +60,8 @@ def classify_replies(replies: DataFrame) -> DataFrame:
 
 
 def parsed_flags(classified: DataFrame) -> DataFrame:
-    """Flag columns of valid classified replies, one row per reply."""
-    valid = classified.where(F.col("reason").isNull())
-    cols = [F.col("company_number")]
+    """Flag columns of classified replies, one row per reply, with ``valid``."""
+    cols = [F.col("company_number"), F.col("reason").isNull().alias("valid")]
     for flag in FLAGS:
         cols.append(F.try_variant_get("doc", f"$.{flag}.present", "boolean").alias(flag))
         cols.append(F.try_variant_get("doc", f"$.{flag}.evidence", "string").alias(EVIDENCE_COLUMNS[flag]))
@@ -70,14 +69,19 @@ def parsed_flags(classified: DataFrame) -> DataFrame:
                            F.lit(UNKNOWN_KIND)).alias("accounts_kind"))
     cols.append(F.col("model"))
     cols.append(F.col("requested_at").alias("extracted_at"))
-    return valid.select(*cols)
+    return classified.select(*cols)
 
 
 def latest_per_company(flags: DataFrame) -> DataFrame:
-    """The flags of each company's latest valid reply."""
-    row = F.struct(*[c for c in flags.columns if c != "company_number"])
-    return (flags.groupBy("company_number")
-            .agg(F.max_by(row, "extracted_at").alias("r"))
+    """The flags of each company's latest valid reply.
+
+    Validity decides inside the aggregate, so the reply is parsed once: a
+    filter before it would be pushed down and parse the reply again.
+    """
+    row = F.struct(*[c for c in flags.columns if c not in ("company_number", "valid")])
+    latest = F.max_by(row, F.when(F.col("valid"), F.col("extracted_at")))
+    return (flags.groupBy("company_number").agg(latest.alias("r"))
+            .where(F.col("r").isNotNull())
             .select("company_number", "r.*"))
 
 
@@ -135,11 +139,13 @@ def readable_documents(accounts_documents: DataFrame, accounts_pdfs: DataFrame)
     pdf = accounts_pdfs.select("company_number", pdf_text(F.col("pdf_bytes")).alias("pdf"),
                                F.col("fetched_at").alias("pdf_at"))
     df = xhtml.join(pdf, "company_number", "full")
+    text = F.nullif(F.coalesce("xhtml", "pdf"), F.lit(""))
+    # A generator rather than a filter keeps the PDF text from being computed twice.
     return df.select(
         "company_number",
-        F.coalesce("xhtml", "pdf").alias("text"),
+        F.explode(F.array_compact(F.array(text))).alias("text"),
         F.when(F.col("xhtml").isNotNull(), F.col("xhtml_at")).otherwise(F.col("pdf_at")).alias("fetched_at"),
-    ).where(F.col("text").isNotNull() & (F.col("text") != ""))
+    )
 
 
 # ---------------------------------------------------------------------------

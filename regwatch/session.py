@@ -22,9 +22,12 @@ SESSION_DEFAULTS = {
 
 
 def build_session(app_name: str = "regwatch", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  extra: dict[str, str] | None = None) -> SparkSession:
     """Create or reuse a session with the settings the jobs expect."""
     builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    for key, value in (extra or {}).items():
+        builder = builder.config(key, value)
     if master:
         builder = builder.master(master)
     for key, value in SESSION_DEFAULTS.items():
