@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 # Fields are quoted when they hold a comma, quote or line break, quotes are
-# doubled, NULL is an empty field, dates are ISO.
+# doubled, NULL is an empty field, dates are ISO, and spaces are kept.
 WRITE_OPTIONS = {
     "header": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "quote": '"',
     "escape": '"',
     "encoding": "UTF-8",
@@ -30,6 +32,8 @@ READ_OPTIONS = {
     "nullValue": "",
     "dateFormat": "yyyy-MM-dd",
     "enforceSchema": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
