@@ -206,3 +206,48 @@ def export_checks(company_risk_df: DataFrame, masked: DataFrame,
         F.count_if(is_director & F.coalesce(F.col("classification") != "none", F.lit(False))).alias("flagged_directors"),
         F.count_if(F.col("network")).alias("network_flagged_companies"),
     )
+
+
+# Registered offices shared by at least this many companies are reported.
+MIN_COMPANIES_AT_ADDRESS = 25
+FLAGGED_TIERS = ("High", "Medium")
+
+
+def postcode_concentration(companies: DataFrame, fact: DataFrame,
+                           min_companies: int = MIN_COMPANIES_AT_ADDRESS) -> DataFrame:
+    """Registered-office postcodes shared by many companies, such as formation agents.
+
+    One row per postcode key holding at least ``min_companies`` companies:
+    how many, how many active, their share of the register, and how many sit
+    in the High or Medium tier. Counting aggregates partially before the
+    shuffle, so one address holding a large part of the register costs no
+    more than any other.
+    """
+    c = companies.where(F.col("postcode_key") != "").select("company_number", "postcode_key", "is_active")
+    tiers = fact.select("company_number", F.col("risk_tier").isin(*FLAGGED_TIERS).alias("flagged"))
+    per_code = (c.join(tiers, "company_number", "left").groupBy("postcode_key")
+                .agg(F.count(F.lit(1)).alias("companies"),
+                     F.count_if(F.coalesce("is_active", F.lit(False))).alias("active_companies"),
+                     F.count_if(F.coalesce("flagged", F.lit(False))).alias("flagged_companies")))
+    # The register total is a scalar subquery, computed once and used as a value.
+    total = companies.agg(F.count(F.lit(1))).scalar()
+    shared = per_code.where(F.col("companies") >= min_companies)
+    return (shared.select("postcode_key", "companies", "active_companies", "flagged_companies",
+                          (F.col("companies") / total).alias("share_of_register"))
+            .orderBy(F.desc("companies"), F.asc("postcode_key")))
+
+
+def sector_risk(fact: DataFrame, dim_sic: DataFrame) -> DataFrame:
+    """Risk by industry: companies, mean score and tier counts per SIC code."""
+    tier = F.col("risk_tier")
+    per_code = fact.groupBy("sic_code").agg(
+        F.count(F.lit(1)).alias("companies"),
+        F.avg("risk_score").alias("mean_score"),
+        F.count_if(tier == "High").alias("high"),
+        F.count_if(tier == "Medium").alias("medium"),
+        F.count_if(tier == "Low").alias("low"),
+    )
+    return (per_code.join(dim_sic.select("sic_code", "sic_description"), "sic_code", "left")
+            .select("sic_code", "sic_description", "companies", "mean_score", "high", "medium", "low",
+                    (F.col("high") / F.col("companies")).alias("share_high"))
+            .orderBy(F.desc("companies"), F.asc_nulls_last("sic_code")))

@@ -84,3 +84,14 @@ def export_checks(spark: SparkSession, root: str, salt: str = DEMO_SALT) -> Data
 
 def cohort_rates(spark: SparkSession, root: str) -> DataFrame:
     return quality.cohort_rates(pipeline(spark, root, "cohort-rates").fact)
+
+
+def postcode_concentration(spark: SparkSession, root: str,
+                           min_companies: int = reports.MIN_COMPANIES_AT_ADDRESS) -> DataFrame:
+    p = pipeline(spark, root, "postcode-concentration", store=GOLD)
+    return reports.postcode_concentration(p.companies, p.fact, min_companies)
+
+
+def sector_risk(spark: SparkSession, root: str) -> DataFrame:
+    p = pipeline(spark, root, "sector-risk", store=GOLD)
+    return reports.sector_risk(p.fact, p.dim_sic)

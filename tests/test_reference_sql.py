@@ -50,12 +50,14 @@ JOBS = {
     "pending_documents": accounts.pending_documents,
     "pending_officers": ingest.pending_officers,
     "pending_pdfs": accounts.pending_pdfs,
+    "postcode_concentration": reporting.postcode_concentration,
     "register_to_watchlist": layers.register_to_watchlist,
     "report_export": reporting.report_export,
     "sample_rotation": ingest.sample_rotation,
     "sampling_bias_check": evaluation.sampling_bias_check,
     "score_reconciliation": reporting.score_reconciliation,
     "score_without_extraction": layers.score_without_extraction,
+    "sector_risk": reporting.sector_risk,
     "silver_company_live": layers.silver_company_live,
     "silver_filings": layers.silver_filings,
     "silver_officer_appointments": layers.silver_officer_appointments,
