@@ -111,51 +111,95 @@ def _walk(sorted_pages: Column) -> Column:
     return F.aggregate(sorted_pages, init, step)
 
 
-def stitch_pages(pages: DataFrame) -> DataFrame:
-    """One stored history per officer from the landed appointment pages.
+def page_contents(pages: DataFrame) -> DataFrame:
+    """The latest attempt of each page, parsed once: its items, item count and total.
 
-    The history is the first page's JSON object with ``items`` replaced by the
-    items of every walked page in page order. A not-found first page stores
-    JSON ``null``; a spoilt walk stores nothing, so the officer stays pending.
-    Pages are grouped per officer, so a history is bounded by its officer's
-    page count, not by the landing.
+    Items count only on a found page; any other answer walks no items.
     """
-    page = latest_pages(pages.repartition("officer_id"))
     doc = F.try_parse_json("body")
-    page = page.select(
-        "officer_id", "start_index", "status", "fetched_at", "officer_name",
-        doc.alias("doc"),
+    found = F.col("status") == 200
+    # A page without an officer or a start is never walked; dropping it here
+    # keeps the walk's and the pages' plans equal, so their shuffle is shared.
+    keyed = pages.where(F.col("officer_id").isNotNull() & F.col("start_index").isNotNull())
+    parsed = latest_pages(keyed).select(
+        "officer_id", "start_index", "status", "fetched_at", "officer_name", doc.alias("doc"),
     ).select(
         "*",
-        F.try_variant_get("doc", "$.items", "array<variant>").alias("items"),
+        F.when(found, F.try_variant_get("doc", "$.items", "array<variant>")).alias("items"),
         F.try_variant_get("doc", "$.total_results", "int").alias("total_results"),
-    ).withColumn("n_items", F.when(F.col("items").isNull(), 0).otherwise(F.size("items")))
-
-    per_officer = page.groupBy("officer_id").agg(
-        F.array_sort(F.collect_list(F.struct(
-            "start_index", "status", "n_items", "total_results", "fetched_at",
-            "officer_name", "items", "doc",
-        )), lambda a, b: F.signum(a.start_index - b.start_index).cast("int")).alias("pages"))
-    walked = per_officer.withColumn("w", _walk(F.col("pages")))
-    walked = walked.where((F.size("w.walked") > 0) & ~F.col("w.spoilt")).select(
+    )
+    return parsed.withColumn("n_items", F.coalesce(F.size("items"), F.lit(0)))
+
+
+def page_walks(contents: DataFrame) -> DataFrame:
+    """Per officer: the start indexes its history walks, the items fetched and the total.
+
+    Only each page's start, status, item count and total meet per officer, so
+    an officer with many pages groups a few numbers per page, not the pages.
+    Officers whose walk is empty or spoilt get no row.
+    """
+    meta = F.struct("start_index", "status", "n_items", "total_results")
+    first = F.when(F.col("start_index") == 0, F.struct("officer_name", "status"))
+    per_officer = contents.groupBy("officer_id").agg(
+        F.array_sort(F.collect_list(meta),
+                     lambda a, b: F.signum(a.start_index - b.start_index).cast("int")).alias("pages"),
+        F.any_value(first, ignoreNulls=True).alias("first"))
+    w = _walk(F.col("pages"))
+    return per_officer.select("officer_id", "first", w.alias("w")).where(
+        (F.size("w.walked") > 0) & ~F.col("w.spoilt")).select(
         "officer_id",
-        F.filter("pages", lambda p: F.array_contains(F.col("w.walked"), p.start_index)).alias("walked"),
+        F.col("first.officer_name").alias("first_name"),
+        F.col("first.status").alias("first_status"),
+        F.col("w.walked").alias("walked"),
         F.col("w.fetched").alias("fetched"),
         F.col("w.total").alias("total"),
     )
-    first = F.col("walked")[0]
-    not_found = first.status == 404
-    all_items = F.flatten(F.transform("walked", lambda p: F.coalesce(p["items"], F.array().cast("array<variant>"))))
+
+
+def walked_pages(pages: DataFrame) -> DataFrame:
+    """One row per walked page, numbered in walk order, with its officer's walk totals.
+
+    The walk's start indexes join back to the parsed pages on (officer, start),
+    so the pages themselves are shuffled by page, not gathered by officer.
+    """
+    contents = page_contents(pages)
+    starts = page_walks(contents).select(
+        "officer_id", "first_name", "first_status", "fetched", "total",
+        F.posexplode("walked").alias("page_no", "start_index"))
+    return contents.join(starts, ["officer_id", "start_index"])
+
+
+def stitch_pages(pages: DataFrame) -> DataFrame:
+    """One stored history per officer from the landed appointment pages.
+
+    The history is the first page's JSON object with ``items`` replaced by the
+    items of every walked page in page order. A not-found first page stores
+    JSON ``null``; a spoilt walk stores nothing, so the officer stays pending.
+    The stored value is one per officer by definition; the walk that decides
+    it works on page numbers, and each page is parsed where it lands.
+    """
+    per_officer = walked_pages(pages).groupBy("officer_id").agg(
+        F.min_by("doc", "page_no").alias("first_doc"),
+        F.any_value("first_name").alias("officer_name"),
+        F.any_value("first_status").alias("first_status"),
+        F.array_sort(F.collect_list(F.struct("page_no", "items")),
+                     lambda a, b: F.signum(a.page_no - b.page_no).cast("int")).alias("parts"),
+        F.any_value("fetched").alias("fetched"),
+        F.any_value("total").alias("total"),
+        F.max("fetched_at").alias("fetched_at"),
+    )
+    not_found = F.col("first_status") == 404
+    all_items = F.flatten(F.transform("parts", lambda p: F.coalesce(p["items"], F.array().cast("array<variant>"))))
     body = F.to_json(F.to_variant_object(F.map_concat(
-        F.map_filter(F.try_variant_get(first.doc, "$", "map<string,variant>"), lambda k, v: k != "items"),
+        F.map_filter(F.try_variant_get("first_doc", "$", "map<string,variant>"), lambda k, v: k != "items"),
         F.create_map(F.lit("items"), F.to_variant_object(all_items)),
     )))
-    return walked.select(
+    return per_officer.select(
         "officer_id",
-        first.officer_name.alias("officer_name"),
+        "officer_name",
         F.when(not_found, F.lit("null")).otherwise(body).alias("appointments"),
         F.when(not_found, F.lit(None).cast("int")).otherwise(F.col("total")).alias("total_results"),
         F.when(not_found, F.lit(True))
          .otherwise(F.col("total").isNull() | (F.col("fetched") >= F.col("total"))).alias("pages_complete"),
-        F.array_max(F.transform("walked", lambda p: p.fetched_at)).alias("fetched_at"),
+        "fetched_at",
     )

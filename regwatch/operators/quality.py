@@ -34,13 +34,23 @@ def cohort_rates(fact: DataFrame) -> DataFrame:
         F.sqrt(rate * (F.lit(1.0) - rate) / F.col("companies")).alias("std_error"))
 
 
-def sampling_bias_check(fact: DataFrame, sample: DataFrame) -> DataFrame:
+# Most sample rows sent to every task: a company number and a flag are about
+# 40 bytes, so a million rows stay near 40 MB.
+BROADCAST_SAMPLE_ROWS = 1_000_000
+
+
+def sampling_bias_check(fact: DataFrame, sample: DataFrame,
+                        sample_rows: int | None = None) -> DataFrame:
     """Accounts-overdue rate of the enriched, bulk-only, hash-sample and whole cohorts.
 
-    The sample is bounded by its size parameter, so it is broadcast.
+    ``sample_rows`` bounds the sample's size (the hash sample's ``n``); within
+    ``BROADCAST_SAMPLE_ROWS`` the sample is broadcast, otherwise it joins by
+    company number and adaptive execution picks the strategy from real sizes.
     """
-    marked = fact.join(F.broadcast(sample.select("company_number", F.lit(True).alias("in_sample"))),
-                       "company_number", "left")
+    members = sample.select("company_number", F.lit(True).alias("in_sample"))
+    if sample_rows is not None and sample_rows <= BROADCAST_SAMPLE_ROWS:
+        members = F.broadcast(members)
+    marked = fact.join(members, "company_number", "left")
     overdue = F.col("f_accounts_overdue")
     cohorts = {
         "enriched": F.col("is_enriched"),

@@ -135,22 +135,45 @@ def flatten_filings(enrichment: DataFrame) -> DataFrame:
     )
 
 
-def flatten_appointments(histories: DataFrame) -> DataFrame:
-    """One row per appointment in each stored history: the director network's edges."""
-    items = F.from_json("appointments", schemas.APPOINTMENTS_JSON).items
-    df = histories.select("officer_id", "officer_name", F.explode(items).alias("i"))
+def _appointment_edges(df: DataFrame) -> DataFrame:
+    """Edge columns from one appointment item per row (a variant ``i``); any JSON value gives a row."""
+    def field(path: str) -> Column:
+        return F.try_variant_get("i", f"$.{path}", "string")
+
     return df.select(
         "officer_id",
         "officer_name",
-        F.col("i.appointed_to.company_number").alias("linked_company_number"),
-        F.col("i.appointed_to.company_name").alias("linked_company_name"),
-        F.col("i.appointed_to.company_status").alias("linked_company_status"),
-        F.col("i.officer_role").alias("officer_role"),
-        iso_date("i.appointed_on").alias("appointed_on"),
-        iso_date("i.resigned_on").alias("resigned_on"),
+        field("appointed_to.company_number").alias("linked_company_number"),
+        field("appointed_to.company_name").alias("linked_company_name"),
+        field("appointed_to.company_status").alias("linked_company_status"),
+        field("officer_role").alias("officer_role"),
+        iso_date(field("appointed_on")).alias("appointed_on"),
+        iso_date(field("resigned_on")).alias("resigned_on"),
     )
 
 
+def flatten_appointments(histories: DataFrame) -> DataFrame:
+    """One row per appointment in each stored history: the director network's edges.
+
+    Every element of the items array is a row; JSON ``null`` or items that are
+    not an array give none.
+    """
+    items = F.try_variant_get(F.try_parse_json("appointments"), "$.items", "array<variant>")
+    return _appointment_edges(histories.select("officer_id", "officer_name", F.explode(items).alias("i")))
+
+
+def walked_appointments(walked: DataFrame) -> DataFrame:
+    """The same edges as ``flatten_appointments``, straight from the walked pages.
+
+    Each page's items are exploded where the page lies, so an officer with a
+    very long history spreads over many tasks instead of one stored value.
+    Histories whose first page was not found hold no items.
+    """
+    found = walked.where(F.col("first_status") == 200)
+    return _appointment_edges(found.select(
+        "officer_id", F.col("first_name").alias("officer_name"), F.explode("items").alias("i")))
+
+
 def human_officers(officers: DataFrame) -> DataFrame:
     """Officers that are not corporate bodies; a NULL role drops out."""
     return officers.where(F.col("is_corporate") == F.lit(False))

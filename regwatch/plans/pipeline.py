@@ -53,6 +53,10 @@ class Pipeline:
     def officer_histories(self) -> DataFrame:
         return self._keep("officer_appointments", enrichment.stitch_pages(self.raw.appointment_pages))
 
+    @cached_property
+    def walked_pages(self) -> DataFrame:
+        return enrichment.walked_pages(self.raw.appointment_pages)
+
     @cached_property
     def accounts_pdfs(self) -> DataFrame:
         return self._keep("accounts_pdfs", documents.valid_pdfs(self.raw.document_responses))
@@ -82,8 +86,7 @@ class Pipeline:
 
     @cached_property
     def officer_appointments(self) -> DataFrame:
-        return self._keep("silver_officer_appointments",
-                          silver.flatten_appointments(self.officer_histories))
+        return self._keep("silver_officer_appointments", silver.walked_appointments(self.walked_pages))
 
     @cached_property
     def latest_accounts(self) -> DataFrame:

@@ -37,13 +37,6 @@ FILING_ITEM = (
 
 FILING_HISTORY_JSON = (f"items array<{FILING_ITEM}>")
 
-APPOINTMENT_ITEM = (
-    "struct<appointed_to: struct<company_number: string, company_name: string, "
-    "company_status: string>, officer_role: string, appointed_on: string, resigned_on: string>"
-)
-
-APPOINTMENTS_JSON = (f"total_results string, items array<{APPOINTMENT_ITEM}>")
-
 # Stored tables.
 COMPANY_ENRICHMENT = (
     "company_number string, profile string, officers string, filing_history string, "

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import json
+import os
 from datetime import datetime
 
-from regwatch.operators import enrichment
+from regwatch.operators import enrichment, silver
+from regwatch.sources.raw import RawTables
 from regwatch.sources.store import upsert
 from tests.helpers import as_json
 
@@ -129,6 +131,41 @@ def test_a_retry_replaces_the_failed_attempt(spark):
     assert len(as_json(r.appointments)["items"]) == 2 and r.fetched_at == ts(2)
 
 
+def test_an_overlapping_page_is_skipped_by_the_walk(spark):
+    # Made-up pages for the test: a retry at another page size left a page at 25.
+    rows = [
+        ("o8", "N8", 0, 200, page(items(50, "a"), 90), ts(1)),
+        ("o8", "N8", 25, 200, page(items(25, "x"), 90, 25), ts(1, 1)),
+        ("o8", "N8", 50, 200, page(items(40, "b"), 90, 50), ts(1, 2)),
+    ]
+    r = stitched(spark, rows)["o8"]
+    numbers = [i["appointed_to"]["company_number"] for i in as_json(r.appointments)["items"]]
+    assert numbers == [f"a{i:05d}" for i in range(50)] + [f"b{i:05d}" for i in range(40)]
+    assert r.pages_complete and r.fetched_at == ts(1, 2)
+
+
+def test_page_edges_equal_the_edges_of_the_stored_histories(spark, data_dir):
+    # Made-up pages for the test, with a non-object item and a name that changes between pages.
+    odd_items = [{"appointed_to": {"company_number": "q1"}, "appointed_on": "2020-02-30"}, "text", None]
+    rows = [
+        ("o9", "First", 0, 200, page(odd_items, 5), ts(1)),
+        ("o9", "Later", 3, 200, page(items(2, "r"), 5, 3), ts(1, 1)),
+        ("o10", "Gone", 0, 404, None, ts(1)),
+    ]
+    hand = spark.createDataFrame(rows, PAGES)
+    odd = RawTables(spark, os.path.join(data_dir, "odd")).appointment_pages
+    for pages in (hand, odd):
+        via_pages = silver.walked_appointments(enrichment.walked_pages(pages))
+        via_store = silver.flatten_appointments(enrichment.stitch_pages(pages))
+        assert via_pages.exceptAll(via_store).count() == 0
+        assert via_store.exceptAll(via_pages).count() == 0
+    edges = silver.walked_appointments(enrichment.walked_pages(hand)).collect()
+    # One row per element, objects or not; the name is the first page's.
+    assert len(edges) == 5 and {r.officer_name for r in edges} == {"First"}
+    assert sorted(r.linked_company_number or "" for r in edges) == ["", "", "q1", "r00000", "r00001"]
+    assert all(r.appointed_on is None for r in edges)
+
+
 def test_upsert_replaces_whole_rows_and_is_idempotent(spark):
     schema = "k string, v string, t timestamp"
     current = spark.createDataFrame([("a", "old", ts(1)), ("b", "keep", ts(1))], schema)
