@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -36,9 +36,12 @@ def dedupe_latest(updates: DataFrame, key: list[str], order_col: str | None) ->
     """One update per key: the newest by ``order_col`` (any one when it ties)."""
     if order_col is None:
         return updates.dropDuplicates(key)
-    w = Window.partitionBy(*key).orderBy(F.col(order_col).desc_nulls_last())
-    return (updates.withColumn("_rank", F.row_number().over(w))
-            .where(F.col("_rank") == 1).drop("_rank"))
+    # One aggregate per key, combined map-side before the shuffle, so a key
+    # repeated across many rows is reduced where its rows lie. A NULL order
+    # value ranks below any other.
+    newest = F.max_by(F.struct(*updates.columns),
+                      F.struct(F.col(order_col).isNotNull(), F.col(order_col))).alias("_row")
+    return updates.groupBy(*key).agg(newest).select("_row.*")
 
 
 def upsert(current: DataFrame, updates: DataFrame, key: str | list[str],
