@@ -130,3 +130,56 @@ def top_inflation(profile: DataFrame, k: int = 5) -> DataFrame:
     return ranked(df, [F.desc("adverse_to_insolvent_x"), F.asc("officer_id")], k).select(
         "rank", "officer_id", "dissolved_companies", "insolvent_companies", "adverse_companies",
         "adverse_to_insolvent_x")
+
+
+# Coverage classes of an enriched company for the director-network flag, in
+# report order: why a company can or cannot be assessed.
+COVERAGE_CLASSES = (
+    ("assessed", "an active human officer with a stored appointment history"),
+    ("no_history", "active human officers with an id, none with a stored history yet"),
+    ("no_officer_id", "active human officers, none with an officer id"),
+    ("no_active_human", "human officers, all resigned"),
+    ("no_human", "officers, none of them a person (corporate or unknown role)"),
+    ("no_officers", "no officers on the stored officers page"),
+)
+
+
+def director_coverage(company_live: DataFrame, officers: DataFrame, network: DataFrame) -> DataFrame:
+    """How many enriched companies the director-network flag can assess, and why not the rest.
+
+    Each enriched company falls in the first class of ``COVERAGE_CLASSES`` it
+    meets; ``assessed`` is the base for any director-derived company rate.
+    Officers reduce to one row per company before they meet the company
+    table, and the classes are counted in one aggregate.
+    """
+    human = F.coalesce(F.col("is_corporate") == F.lit(False), F.lit(False))
+    active_human = human & F.col("is_active_officer")
+    per_company = officers.groupBy("company_number").agg(
+        F.count(F.lit(1)).alias("officer_rows"),
+        F.count_if(human).alias("human"),
+        F.count_if(active_human).alias("active_human"),
+        F.count_if(active_human & F.col("officer_id").isNotNull()).alias("with_id"))
+    assessed = network.select("company_number", F.lit(True).alias("assessed"))
+    companies = (company_live.select("company_number", "officers_truncated")
+                 .join(per_company, "company_number", "left")
+                 .join(assessed, "company_number", "left"))
+    coverage = (F.when(F.col("assessed"), F.lit("assessed"))
+                .when(F.col("with_id") > 0, F.lit("no_history"))
+                .when(F.col("active_human") > 0, F.lit("no_officer_id"))
+                .when(F.col("human") > 0, F.lit("no_active_human"))
+                .when(F.col("officer_rows") > 0, F.lit("no_human"))
+                .otherwise(F.lit("no_officers")))
+    classed = companies.select(coverage.alias("coverage"),
+                               F.coalesce("officers_truncated", F.lit(False)).alias("truncated"))
+    aggs = [F.count(F.lit(1)).alias("enriched")]
+    for name, _ in COVERAGE_CLASSES:
+        member = F.col("coverage") == name
+        aggs += [F.count_if(member).alias(f"n_{name}"), F.count_if(member & F.col("truncated")).alias(f"t_{name}")]
+    one = classed.agg(*aggs)
+    rows = F.array(*[F.struct(
+        F.lit(position).alias("position"), F.lit(name).alias("coverage"), F.lit(meaning).alias("meaning"),
+        F.col(f"n_{name}").alias("companies"),
+        F.try_divide(F.col(f"n_{name}").cast("double"), F.col("enriched").cast("double")).alias("share"),
+        F.col(f"t_{name}").alias("truncated_officer_lists"))
+        for position, (name, meaning) in enumerate(COVERAGE_CLASSES, start=1)])
+    return one.select(F.inline(rows))

@@ -76,3 +76,9 @@ def recalibration_report(spark: SparkSession, root: str, k: int = 5) -> DataFram
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def director_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Enriched companies by whether the director-network flag can assess them."""
+    p = pipeline(spark, root, "director-coverage")
+    return cal.director_coverage(p.company_live, p.officers, p.network)

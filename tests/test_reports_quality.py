@@ -116,3 +116,25 @@ def test_rounding_half_up_in_tenths(spark):
     assert got == [0.1, 1.5, 0.3, 0.0]
     pct = df.select(calibration.tenths_half_up(F.col("a"), F.col("b"), 100).alias("x")).first().x
     assert pct == 12.5
+
+
+def test_director_coverage_puts_each_company_in_its_first_class(spark):
+    # Made-up companies for the test, one per class, plus a NULL role that is not a person.
+    live = spark.createDataFrame(
+        [("A", True), ("B", None), ("C", False), ("D", False), ("E", False), ("F", True), ("G", False)],
+        "company_number string, officers_truncated boolean")
+    officers = spark.createDataFrame([
+        ("A", False, True, "a1"), ("A", True, True, "a2"),
+        ("B", False, True, "b1"),
+        ("C", False, True, None),
+        ("D", False, False, "d1"),
+        ("E", True, True, "e1"), ("E", None, True, "e2"),
+        ("G", None, None, None),
+    ], "company_number string, is_corporate boolean, is_active_officer boolean, officer_id string")
+    network = spark.createDataFrame([("A",)], "company_number string")
+    got = {r.coverage: (r.companies, r.truncated_officer_lists, r.share)
+           for r in calibration.director_coverage(live, officers, network).collect()}
+    assert got == {
+        "assessed": (1, 1, 1 / 7), "no_history": (1, 0, 1 / 7), "no_officer_id": (1, 0, 1 / 7),
+        "no_active_human": (1, 0, 1 / 7), "no_human": (2, 0, 2 / 7), "no_officers": (1, 1, 1 / 7),
+    }
