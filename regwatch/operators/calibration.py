@@ -183,3 +183,58 @@ def director_coverage(company_live: DataFrame, officers: DataFrame, network: Dat
         F.col(f"t_{name}").alias("truncated_officer_lists"))
         for position, (name, meaning) in enumerate(COVERAGE_CLASSES, start=1)])
     return one.select(F.inline(rows))
+
+
+def officer_data_quality(officers: DataFrame) -> DataFrame:
+    """Shares of officer rows whose data limits the officer-based flags.
+
+    Rows are appointments on the stored officers pages. Corporate and
+    unknown roles are shares of all rows; the rest are shares of human rows
+    (``repeated_at_company`` of human rows with an id): approximate pre-1992
+    dates, no date at all, the pre-1992 marker, no officer id, and one person
+    listed more than once at a company. Rows reduce per (company, officer)
+    first, so repeats are found without a window, then one aggregate sums them.
+    """
+    human = F.coalesce(F.col("is_corporate") == F.lit(False), F.lit(False))
+    per_pair = officers.select(
+        "company_number", "officer_id", human.alias("human"), "is_corporate", "appointed_on",
+        "appointed_before", "appointed_effective", "is_pre_1992",
+    ).groupBy("company_number", "officer_id", "human").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("is_corporate")).alias("corporate"),
+        F.count_if(F.col("is_corporate").isNull()).alias("unknown_role"),
+        F.count_if(F.col("appointed_on").isNull() & F.col("appointed_before").isNotNull()).alias("approximate"),
+        F.count_if(F.col("appointed_effective").isNull()).alias("undated"),
+        F.count_if(F.col("is_pre_1992")).alias("pre_1992"))
+    h = F.col("human")
+    has_id = F.col("officer_id").isNotNull()
+
+    def total(c: Column) -> Column:
+        return F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+
+    one = per_pair.agg(
+        total(F.col("n")).alias("rows"),
+        total(F.when(h, F.col("n"))).alias("human_rows"),
+        total(F.when(h & has_id, F.col("n"))).alias("human_with_id"),
+        total(F.col("corporate")).alias("corporate"),
+        total(F.col("unknown_role")).alias("unknown_role"),
+        total(F.when(h, F.col("approximate"))).alias("approximate"),
+        total(F.when(h, F.col("undated"))).alias("undated"),
+        total(F.when(h, F.col("pre_1992"))).alias("pre_1992"),
+        total(F.when(h & ~has_id, F.col("n"))).alias("missing_id"),
+        total(F.when(h & has_id & (F.col("n") > 1), F.col("n"))).alias("repeated"))
+    metrics = [
+        ("corporate_officers", "corporate", "rows"),
+        ("unknown_role", "unknown_role", "rows"),
+        ("approximate_appointment_date", "approximate", "human_rows"),
+        ("undated_appointment", "undated", "human_rows"),
+        ("pre_1992_marked", "pre_1992", "human_rows"),
+        ("missing_officer_id", "missing_id", "human_rows"),
+        ("repeated_at_company", "repeated", "human_with_id"),
+    ]
+    rows = F.array(*[F.struct(
+        F.lit(position).alias("position"), F.lit(metric).alias("metric"),
+        F.col(part).alias("rows"), F.col(whole).alias("of_rows"),
+        F.try_divide(F.col(part).cast("double"), F.col(whole).cast("double")).alias("share"))
+        for position, (metric, part, whole) in enumerate(metrics, start=1)])
+    return one.select(F.inline(rows))

@@ -82,3 +82,8 @@ def director_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Enriched companies by whether the director-network flag can assess them."""
     p = pipeline(spark, root, "director-coverage")
     return cal.director_coverage(p.company_live, p.officers, p.network)
+
+
+def officer_data_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Shares of officer rows with corporate or unknown roles, approximate or missing dates, ids and repeats."""
+    return cal.officer_data_quality(pipeline(spark, root, "officer-data-quality").officers)

@@ -59,6 +59,7 @@ JOBS = {
     "score_without_extraction": layers.score_without_extraction,
     "sector_risk": reporting.sector_risk,
     "director_coverage": calibration.director_coverage,
+    "officer_data_quality": calibration.officer_data_quality,
     "silver_company_live": layers.silver_company_live,
     "silver_filings": layers.silver_filings,
     "silver_officer_appointments": layers.silver_officer_appointments,

@@ -138,3 +138,25 @@ def test_director_coverage_puts_each_company_in_its_first_class(spark):
         "assessed": (1, 1, 1 / 7), "no_history": (1, 0, 1 / 7), "no_officer_id": (1, 0, 1 / 7),
         "no_active_human": (1, 0, 1 / 7), "no_human": (2, 0, 2 / 7), "no_officers": (1, 1, 1 / 7),
     }
+
+
+def test_officer_data_quality_counts_each_share_over_its_own_base(spark):
+    # Made-up officer rows for the test: a person listed twice at one company, two
+    # id-less people at another, a corporate officer, a NULL role and a pre-1992 date.
+    d = datetime(1990, 1, 1).date()
+    officers = spark.createDataFrame([
+        ("A", "p1", False, None, d, d, True),
+        ("A", "p1", False, d, None, d, False),
+        ("A", "p2", False, None, None, None, False),
+        ("B", None, False, d, None, d, False),
+        ("B", None, False, d, None, d, False),
+        ("B", "c1", True, None, d, d, False),
+        ("C", "x1", None, None, d, d, False),
+    ], "company_number string, officer_id string, is_corporate boolean, appointed_on date, "
+       "appointed_before date, appointed_effective date, is_pre_1992 boolean")
+    got = {r.metric: (r.rows, r.of_rows) for r in calibration.officer_data_quality(officers).collect()}
+    assert got == {
+        "corporate_officers": (1, 7), "unknown_role": (1, 7),
+        "approximate_appointment_date": (1, 5), "undated_appointment": (1, 5), "pre_1992_marked": (1, 5),
+        "missing_officer_id": (2, 5), "repeated_at_company": (2, 3),
+    }
