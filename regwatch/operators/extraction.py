@@ -99,11 +99,17 @@ def parse_extractions(replies: DataFrame) -> tuple[DataFrame, DataFrame]:
 # ---------------------------------------------------------------------------
 
 
-def _matches_any(s: Column, patterns: list[str]) -> Column:
-    result = F.lit(False)
-    for p in patterns:
-        result = result | s.rlike(p)
-    return result
+def _any_of(patterns: list[str]) -> str:
+    """One Java pattern matching where any of ``patterns`` matches; a flag such
+    as ``(?i)`` stays inside its own group."""
+    return "|".join(f"(?:{p})" for p in patterns)
+
+
+def _shows(include: list[str], exclude: list[str]):
+    inc, exc = _any_of(include), _any_of(exclude)
+    if exc:
+        return lambda s: s.rlike(inc) & ~s.rlike(exc)
+    return lambda s: s.rlike(inc)
 
 
 def extract_with_rules(documents: DataFrame, text_col: str = "text",
@@ -112,24 +118,29 @@ def extract_with_rules(documents: DataFrame, text_col: str = "text",
 
     A deterministic stand-in for the model that follows the same rubric, not
     a copy of its output. ``documents`` has ``company_number``, ``text_col``
-    and ``fetched_at``; the result has the extracted-flags columns.
+    and ``fetched_at``; the result has the extracted-flags columns. Each
+    flag's matching sentences are found once, in a projection of their own,
+    and a sentence is scanned by one pattern per include or exclude list.
     """
     sentences = F.filter(F.split(F.coalesce(F.col(text_col), F.lit("")), SENTENCE_BREAK),
                          lambda s: s != "")
-    def shows(include: list[str], exclude: list[str]):
-        return lambda s: _matches_any(s, include) & ~_matches_any(s, exclude)
-
-    cols = [F.col("company_number")]
-    for flag in FLAGS:
-        hits = F.filter(sentences, shows(FLAG_PATTERNS[flag]["include"], FLAG_PATTERNS[flag]["exclude"]))
-        cols.append((F.size(hits) > 0).alias(flag))
-        cols.append(F.coalesce(F.try_element_at(hits, F.lit(1)), F.lit("")).alias(EVIDENCE_COLUMNS[flag]))
     kind = F.lit(UNKNOWN_KIND)
     for name, pattern in reversed(KIND_PATTERNS):
         kind = F.when(F.col(text_col).rlike(pattern), F.lit(name)).otherwise(kind)
-    cols += [kind.alias("accounts_kind"), F.lit(model).alias("model"),
-             F.col("fetched_at").alias("extracted_at")]
-    return documents.select(*cols)
+    hits = documents.select(
+        "company_number", "fetched_at", kind.alias("accounts_kind"), sentences.alias("sentences"),
+    ).select(
+        "company_number", "fetched_at", "accounts_kind",
+        *[F.filter("sentences", _shows(FLAG_PATTERNS[flag]["include"], FLAG_PATTERNS[flag]["exclude"]))
+          .alias(f"hits_{flag}") for flag in FLAGS],
+    )
+    cols = [F.col("company_number")]
+    for flag in FLAGS:
+        found = F.col(f"hits_{flag}")
+        cols.append((F.size(found) > 0).alias(flag))
+        cols.append(F.coalesce(F.try_element_at(found, F.lit(1)), F.lit("")).alias(EVIDENCE_COLUMNS[flag]))
+    cols += [F.col("accounts_kind"), F.lit(model).alias("model"), F.col("fetched_at").alias("extracted_at")]
+    return hits.select(*cols)
 
 
 def readable_documents(accounts_documents: DataFrame, accounts_pdfs: DataFrame) -> DataFrame:
