@@ -8,7 +8,7 @@ import re
 
 import pytest
 
-from regwatch.operators import reports
+from regwatch.operators import calibration, reports
 from regwatch.plans.pipeline import Pipeline
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
@@ -63,3 +63,23 @@ def test_latest_accounts_needs_no_shuffle_of_its_own(layers, capsys):
 def test_replies_are_parsed_once(layers, capsys):
     text = plan_text(layers.extracted, capsys, "simple")
     assert text.count("try_parse_json(") + text.count("parse_json(") <= 2
+
+
+def test_officer_reports_stay_in_the_jvm_without_cartesian_products(layers, capsys):
+    for df in (calibration.director_coverage(layers.company_live, layers.officers, layers.network),
+               calibration.officer_data_quality(layers.officers)):
+        text = plan_text(df, capsys)
+        for node in PYTHON_NODES + CARTESIAN_NODES:
+            assert node not in text, node
+
+
+def test_the_page_walk_shuffles_pages_by_page_not_by_officer(layers, capsys):
+    # Raw pages are exchanged by (officer, start) only; the one per-officer
+    # exchange carries the walk's page numbers, not the page bodies.
+    text = plan_text(layers.walked_pages, capsys)
+    assert "RepartitionByExpression" not in text
+    blocks = re.findall(r"\(\d+\) Exchange\s*\nInput \[\d+\]: \[([^\]]*)\]\nArguments: (hashpartitioning\([^)]*\))",
+                        text)
+    by_officer = [cols for cols, part in blocks if re.fullmatch(r"hashpartitioning\(officer_id#\d+, \d+\)", part)]
+    assert len(by_officer) == 1
+    assert "body" not in by_officer[0]
