@@ -203,3 +203,53 @@ def compare_results(pairs: dict[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
                       *[F.sum(c).cast("bigint").alias(c) for c in ("got_rows", "want_rows", "extra", "missing")],
                       (share >= ACCURACY_GATE).alias("match"), share.alias("accuracy"))
     return out.withColumn("accuracy", F.col("match").cast("double")).unionByName(summary)
+
+
+# Facts held by both the bulk register and the live profile, in report order.
+# The live source wins where both are present; disagreement measures how far
+# the monthly snapshot lags behind.
+SOURCE_FIELDS = ("active", "accounts_overdue", "conf_stmt_overdue", "accounts_due_date",
+                 "conf_stmt_due_date", "incorporation_date", "company_name")
+
+
+def source_agreement(companies: DataFrame, company_live: DataFrame) -> DataFrame:
+    """Per shared fact, how often the bulk register and the live profile agree.
+
+    Companies on the register with a live profile are compared; a field is
+    compared where both sources hold a value. Names compare without case and
+    surrounding spaces. Both inputs are one row per company, so the join meets
+    one row from each side per key, and one aggregate counts every field.
+    """
+    bulk = companies.select(
+        "company_number",
+        F.when(F.col("company_status").isNotNull(), F.col("company_status") == "Active").alias("b_active"),
+        F.col("accounts_overdue").alias("b_accounts_overdue"),
+        F.col("conf_stmt_overdue").alias("b_conf_stmt_overdue"),
+        F.col("accounts_next_due").alias("b_accounts_due_date"),
+        F.col("conf_stmt_next_due").alias("b_conf_stmt_due_date"),
+        F.col("incorporation_date").alias("b_incorporation_date"),
+        F.upper("company_name").alias("b_company_name"))
+    live = company_live.select(
+        "company_number",
+        (F.col("live_status") == "active").alias("l_active"),
+        F.col("accounts_overdue").alias("l_accounts_overdue"),
+        F.col("conf_stmt_overdue").alias("l_conf_stmt_overdue"),
+        F.col("accounts_due_on").alias("l_accounts_due_date"),
+        F.col("conf_stmt_due").alias("l_conf_stmt_due_date"),
+        F.col("date_of_creation").alias("l_incorporation_date"),
+        F.upper(F.btrim(F.col("company_name"), F.lit(" "))).alias("l_company_name"))
+    both = bulk.join(live, "company_number", "inner")
+    aggs = []
+    for field in SOURCE_FIELDS:
+        b, l = F.col(f"b_{field}"), F.col(f"l_{field}")
+        compared = b.isNotNull() & l.isNotNull()
+        aggs += [F.count_if(compared).alias(f"c_{field}"), F.count_if(compared & (b == l)).alias(f"a_{field}")]
+    one = both.agg(*aggs)
+    rows = F.array(*[F.struct(
+        F.lit(position).alias("position"), F.lit(field).alias("field"),
+        F.col(f"c_{field}").alias("compared"), F.col(f"a_{field}").alias("agree"),
+        (F.col(f"c_{field}") - F.col(f"a_{field}")).alias("disagree"),
+        F.try_divide((F.col(f"c_{field}") - F.col(f"a_{field}")).cast("double"),
+                     F.col(f"c_{field}").cast("double")).alias("disagree_share"))
+        for position, field in enumerate(SOURCE_FIELDS, start=1)])
+    return one.select(F.inline(rows))

@@ -66,3 +66,9 @@ def compare_results(spark: SparkSession, root: str) -> DataFrame:
     pairs["accounts_kind"] = (rules.select("company_number", "accounts_kind"),
                               model.select("company_number", "accounts_kind"))
     return quality.compare_results(pairs)
+
+
+def source_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """How often the bulk register and the live profiles agree on each shared fact."""
+    p = pipeline(spark, root, "source-agreement")
+    return quality.source_agreement(p.companies, p.company_live)

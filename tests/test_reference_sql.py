@@ -60,6 +60,7 @@ JOBS = {
     "sector_risk": reporting.sector_risk,
     "director_coverage": calibration.director_coverage,
     "officer_data_quality": calibration.officer_data_quality,
+    "source_agreement": evaluation.source_agreement,
     "silver_company_live": layers.silver_company_live,
     "silver_filings": layers.silver_filings,
     "silver_officer_appointments": layers.silver_officer_appointments,

@@ -160,3 +160,28 @@ def test_officer_data_quality_counts_each_share_over_its_own_base(spark):
         "approximate_appointment_date": (1, 5), "undated_appointment": (1, 5), "pre_1992_marked": (1, 5),
         "missing_officer_id": (2, 5), "repeated_at_company": (2, 3),
     }
+
+
+def test_source_agreement_compares_only_where_both_sources_hold_a_value(spark):
+    # Made-up companies for the test: a renamed one, one dissolved since the
+    # snapshot, one with no bulk status and one with no live profile.
+    d = datetime(2026, 1, 1).date()
+    companies = spark.createDataFrame([
+        ("A", "ACME LTD", "Active", d, d, d, True, False),
+        ("B", "OLD NAME LTD", "Active", d, None, d, False, None),
+        ("C", "GAMMA LTD", None, None, d, d, None, False),
+        ("D", "DELTA LTD", "Active", d, d, d, False, False),
+    ], "company_number string, company_name string, company_status string, accounts_next_due date, "
+       "conf_stmt_next_due date, incorporation_date date, accounts_overdue boolean, conf_stmt_overdue boolean")
+    live = spark.createDataFrame([
+        ("A", " acme ltd ", "active", d, d, d, True, False),
+        ("B", "NEW NAME LTD", "dissolved", d, d, None, False, True),
+        ("C", "Gamma Ltd", "active", d, d, d, None, None),
+    ], "company_number string, company_name string, live_status string, accounts_due_on date, "
+       "conf_stmt_due date, date_of_creation date, accounts_overdue boolean, conf_stmt_overdue boolean")
+    got = {r.field: (r.compared, r.agree, r.disagree) for r in quality.source_agreement(companies, live).collect()}
+    assert got == {
+        "active": (2, 1, 1), "accounts_overdue": (2, 2, 0), "conf_stmt_overdue": (1, 1, 0),
+        "accounts_due_date": (2, 2, 0), "conf_stmt_due_date": (2, 2, 0), "incorporation_date": (2, 2, 0),
+        "company_name": (3, 2, 1),
+    }
