@@ -8,7 +8,7 @@ import re
 
 import pytest
 
-from regwatch.operators import calibration, reports
+from regwatch.operators import calibration, quality, reports
 from regwatch.plans.pipeline import Pipeline
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
@@ -65,9 +65,10 @@ def test_replies_are_parsed_once(layers, capsys):
     assert text.count("try_parse_json(") + text.count("parse_json(") <= 2
 
 
-def test_officer_reports_stay_in_the_jvm_without_cartesian_products(layers, capsys):
+def test_coverage_and_quality_reports_stay_in_the_jvm_without_cartesian_products(layers, capsys):
     for df in (calibration.director_coverage(layers.company_live, layers.officers, layers.network),
-               calibration.officer_data_quality(layers.officers)):
+               calibration.officer_data_quality(layers.officers),
+               quality.source_agreement(layers.companies, layers.company_live)):
         text = plan_text(df, capsys)
         for node in PYTHON_NODES + CARTESIAN_NODES:
             assert node not in text, node
