@@ -37,13 +37,21 @@ PDF_SHOW_TEXT = r"\(([^()\\]*(?:\\.[^()\\]*)*)\)\s*Tj"
 
 
 def _entity_map() -> Column:
-    """The HTML named character references that end in a semicolon.
+    """The HTML named character references that end in a semicolon, by first letter.
 
-    Built from the standard library's table of HTML5 references.
+    Built from the standard library's table of HTML5 references. A map
+    literal is searched key by key, so the references are grouped by the
+    letter after ``&``: a lookup scans the letters, then one small group.
     """
-    pairs = sorted((f"&{name}", value) for name, value in html.entities.html5.items()
-                   if name.endswith(";"))
-    return F.create_map(*[F.lit(x) for pair in pairs for x in pair])
+    groups: dict[str, list[tuple[str, str]]] = {}
+    for name, value in html.entities.html5.items():
+        if name.endswith(";"):
+            groups.setdefault(name[0], []).append((f"&{name}", value))
+    by_letter = []
+    for letter in sorted(groups):
+        pairs = sorted(groups[letter])
+        by_letter += [F.lit(letter), F.create_map(*[F.lit(x) for pair in pairs for x in pair])]
+    return F.create_map(*by_letter)
 
 
 def _code_point_text(code: Column) -> Column:
@@ -66,7 +74,8 @@ def decode_entities(piece: Column) -> Column:
         hexadecimal = F.conv(F.substring(t, F.lit(4), n - 4), 16, 10).try_cast("bigint")
         return (F.when(t.rlike(r"^&#[xX][0-9a-fA-F]+;$"), _code_point_text(F.coalesce(hexadecimal, F.lit(-1))))
                 .when(t.rlike(r"^&#[0-9]+;$"), _code_point_text(F.coalesce(decimal, F.lit(-1))))
-                .when(t.rlike(r"^&[A-Za-z][A-Za-z0-9]*;$"), F.coalesce(F.element_at(entities, t), t))
+                .when(t.rlike(r"^&[A-Za-z][A-Za-z0-9]*;$"),
+                      F.coalesce(F.element_at(F.element_at(entities, F.substring(t, 2, 1)), t), t))
                 .otherwise(t))
 
     tokens = F.regexp_extract_all(piece, F.lit(ENTITY_TOKENS), 1)
