@@ -9,7 +9,9 @@ from regwatch.operators import calibration as cal
 from regwatch.plans.common import pipeline
 from regwatch.plans.pipeline import Pipeline
 
-STORE = ("company_enrichment", "officer_appointments")
+# Stored once per job and read back: the enrichment and the network edges that
+# several calibration sections read.
+STORE = ("company_enrichment", "silver_officer_appointments")
 
 
 def _profile(p: Pipeline) -> DataFrame:
