@@ -175,3 +175,12 @@ def test_upsert_replaces_whole_rows_and_is_idempotent(spark):
     expect = {("a", "new"), ("b", "keep"), ("c", "add")}
     assert {(r.k, r.v) for r in once.collect()} == expect
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
+
+
+def test_a_null_order_value_loses_to_any_other_and_still_keeps_its_key(spark):
+    # Made-up updates for the test: key "a" has a dated and an undated row, key "b" only undated ones.
+    schema = "k string, v string, t timestamp"
+    current = spark.createDataFrame([("c", "keep", ts(1))], schema)
+    batch = spark.createDataFrame([("a", "undated", None), ("a", "dated", ts(2)), ("b", "only", None)], schema)
+    got = {r.k: r.v for r in upsert(current, batch, "k", "t").collect()}
+    assert got == {"a": "dated", "b": "only", "c": "keep"}
