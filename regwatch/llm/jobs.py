@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regwatch.llm import byte_pairs, languages, packing, quality, sharding, simhash, token_files
+from regwatch.llm import byte_pairs, languages, packing, passages, quality, sharding, simhash, token_files
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -64,3 +64,11 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     filters = languages.fit(docs.where(~held_out))
     return languages.predict(docs.select("doc_id", "text"), filters).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What remains of each document without the 200-byte passages that stand elsewhere too."""
+    cut = passages.remove_repeats(documents(spark, root), passage=200)
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda a, x: a + x.end - x.start)
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))

@@ -14,9 +14,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from regwatch.llm.storage import stored
+
 GRAM = 4
 SLOTS = 1 << 20
 HASHES = 3
@@ -94,15 +96,18 @@ class LanguageFilters:
         return self.names[best], float(share[best])
 
 
-def fit(labelled: DataFrame, sample: int = 4000, kept: int = 20_000) -> LanguageFilters:
+def fit(labelled: DataFrame, sample: int = 4000, kept: int = 20_000, usual: float = 0.3) -> LanguageFilters:
     """Filters learned from ``labelled`` (doc_id, text, lang).
 
     About ``sample`` documents of each language are read, drawn by a hash of
-    their ids, and the ``kept`` n-grams that stand in most of them, two at least,
-    form its filter. Rows without a text or language teach nothing.
+    their ids. An n-gram belongs to a language if two documents or more have it
+    and its share of them is at least ``usual`` of its largest share in any
+    language; the ``kept`` most frequent form the filter. Rows without a text or
+    language teach nothing.
     """
     usable = labelled.where("lang is not null and text is not null").select("doc_id", "text", "lang")
-    shares = {row.lang: min(1.0, sample / row["count"]) for row in usable.groupBy("lang").count().collect()}
+    sizes = usable.groupBy("lang").count().collect()
+    shares = {row.lang: min(1.0, sample / row["count"]) for row in sizes}
     if not shares:
         return LanguageFilters.of({})
     share = F.create_map(*[F.lit(x) for pair in shares.items() for x in pair])[F.col("lang")]
@@ -120,6 +125,12 @@ def fit(labelled: DataFrame, sample: int = 4000, kept: int = 20_000) -> Language
 
     counts = (drawn.select("text", "lang").mapInArrow(counted, "lang string, gram long, docs long")
               .groupBy("lang", "gram").agg(F.sum("docs").alias("docs")).where("docs > 1"))
+    read = F.create_map(*[F.lit(x) for row in sizes for x in (row.lang, float(min(row["count"], sample)))])
+    rate = F.col("docs") / read[F.col("lang")]
+    # A partition of this window has one row per language.
+    most = F.max("rate").over(Window.partitionBy("gram"))
+    counts = stored(counts.withColumn("rate", rate).withColumn("most", most).where(F.col("rate") >= usual * F.col("most")),
+                    "language-grams")
     known = {}
     for lang in shares:
         top = counts.where(F.col("lang") == lang).orderBy(F.desc("docs"), "gram").limit(kept).select("gram")
