@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regwatch.llm import byte_pairs, languages, packing, passages, quality, sharding, simhash, token_files
+from regwatch.llm import byte_pairs, language_model, languages, packing, passages, quality, sharding, simhash, token_files
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -72,3 +72,11 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda a, x: a + x.end - x.start)
     return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def text_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log probabilities of each document's text; a seventh of them, by id, is held out of learning."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    docs = documents(spark, root).select("doc_id", "text")
+    scores = language_model.score(docs, docs.where(~F.coalesce(held_out, F.lit(False))))
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
