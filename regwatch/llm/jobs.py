@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regwatch.llm import byte_pairs, language_model, languages, packing, passages, quality, sharding, simhash, token_files
+from regwatch.llm import byte_pairs, language_model, languages, packing, passages, quality, sharding, simhash, token_files, vectors
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -68,7 +68,7 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What remains of each document without the 200-byte passages that stand elsewhere too."""
-    cut = passages.remove_repeats(documents(spark, root), passage=200)
+    cut = passages.remove_repeats(documents(spark, root).select("doc_id", "text"), passage=200)
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda a, x: a + x.end - x.start)
     return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
                       F.sha2("kept", 256).alias("kept_sha256"))
@@ -80,3 +80,8 @@ def text_scores(spark: SparkSession, root: str) -> DataFrame:
     docs = documents(spark, root).select("doc_id", "text")
     scores = language_model.score(docs, docs.where(~F.coalesce(held_out, F.lit(False))))
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def vector_groups(spark: SparkSession, root: str) -> DataFrame:
+    """How many near copies each embedding has, and the group that they form."""
+    return vectors.near_copies(spark.read.parquet(f"{root}/embeddings.parquet"), threshold=0.95)

@@ -34,7 +34,6 @@ BLOCK, SLAB = 4 << 20, 1 << 18
 #: Low bits of a rank that hold the position when the least rank is sought.
 PLACE = U64((1 << 24) - 1)
 
-BLOCKS = "block long, doc_ids array<long>, sizes array<int>, body binary"
 RUNS = "anchor long, stretch long, block long, at int, n int"
 
 
@@ -93,23 +92,25 @@ def runs(body: np.ndarray, wanted: np.ndarray, length: int, passage: int) -> tup
 
 
 def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents joined into blocks of some megabytes, never cut."""
-    number, ids, texts, size = TaskContext.get().partitionId() << 24, [], [], 0
+    """Documents (row, text) joined into blocks of some megabytes, never cut; ``rows`` holds their other columns."""
+    number, rows, texts, size = TaskContext.get().partitionId() << 24, [], [], 0
 
     def closed() -> pa.RecordBatch:
-        return pa.record_batch([pa.array([number]), pa.array([ids], pa.list_(pa.int64())),
+        return pa.record_batch([pa.array([number]), pa.ListArray.from_arrays([0, len(texts)], pa.concat_arrays(rows)),
                                 pa.array([[len(x) for x in texts]], pa.list_(pa.int32())), pa.array([b"".join(texts)])],
-                               names=["block", "doc_ids", "sizes", "body"])
+                               names=["block", "rows", "sizes", "body"])
 
     for batch in batches:
-        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+        taken = 0
+        for k, text in enumerate(batch.column(1)):
             body = (text.as_py() or "").encode()
             if texts and size + len(body) > BLOCK:
+                rows.append(batch.column(0).slice(taken, k - taken))
                 yield closed()
-                number, ids, texts, size = number + 1, [], [], 0
-            ids.append(doc_id)
+                number, rows, texts, size, taken = number + 1, [], [], 0, k
             texts.append(body)
             size += len(body)
+        rows.append(batch.column(0).slice(taken))
     if texts:
         yield closed()
 
@@ -175,9 +176,9 @@ def judged(rows: DataFrame, last: bool) -> DataFrame:
 
 
 def cut(batches: Iterable[pa.RecordBatch], passage: int) -> Iterator[pa.RecordBatch]:
-    """One row per document of each block (doc_ids, sizes, body, found), without the repeated passages."""
+    """One row per document of each block (rows, sizes, body, found), without the repeated passages."""
     for batch in batches:
-        for ids, sizes, body, found in zip(*(batch.column(k) for k in range(4))):
+        for others, sizes, body, found in zip(*(batch.column(k) for k in range(4))):
             text, ends = np.frombuffer(body.as_buffer(), np.uint8), np.cumsum(sizes.values.to_numpy())
             marks = np.zeros(len(text) + 1, np.int32)
             if found.is_valid:
@@ -185,27 +186,26 @@ def cut(batches: Iterable[pa.RecordBatch], passage: int) -> Iterator[pa.RecordBa
                 np.add.at(marks, at, 1)
                 np.add.at(marks, at + n + passage - 1, -1)
             gone = np.cumsum(marks[:-1]) > 0
-            rows = []
-            for doc_id, end, size in zip(ids.as_py(), ends, sizes.as_py()):
-                own = gone[end - size:end]
+            kept, removed = [], []
+            for end, size in zip(ends, sizes.as_py()):
+                own, body_part = gone[end - size:end], text[end - size:end]
                 edges = np.flatnonzero(np.diff(own, prepend=False, append=False)).reshape(-1, 2)
-                kept = text[end - size:end][~own].tobytes() if len(edges) else text[end - size:end].tobytes()
-                rows.append({"doc_id": doc_id, "n_bytes": size, "kept": kept,
-                             "removed": [{"start": a, "end": b} for a, b in edges.tolist()]})
-            for k in range(0, len(rows), 2000):
-                yield pa.RecordBatch.from_pylist(rows[k:k + 2000], schema=pa.schema(
-                    [("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("kept", pa.binary()),
-                     ("removed", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))]))
+                kept.append((body_part[~own] if len(edges) else body_part).tobytes())
+                removed.append([{"start": a, "end": b} for a, b in edges.tolist()])
+            spans = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+            yield pa.record_batch([others.values, pa.array(sizes.values, pa.int64()), pa.array(kept, pa.binary()),
+                                   pa.array(removed, spans)], names=["row", "n_bytes", "kept", "removed"])
 
 
 def remove_repeats(docs: DataFrame, passage: int = 200) -> DataFrame:
-    """(doc_id, n_bytes, kept, removed) of each document of ``docs`` (doc_id, text).
+    """``docs`` with ``n_bytes``, ``kept`` and ``removed`` in place of ``text``.
 
     Every byte is removed that lies in a string of ``passage`` bytes (32 at
     least) which also begins at another place of the corpus, the same document
     included. ``kept`` holds the other bytes, ``removed`` the cut spans. Null and
     short texts keep all they have, repeated rows lose everything long enough,
-    other columns are ignored, and an empty table gives an empty one.
+    other columns stay, but for those named like the new ones, and an empty table
+    gives an empty one.
 
     Two different strings get the same rank with a chance of about 2^-64.
     """
@@ -214,7 +214,10 @@ def remove_repeats(docs: DataFrame, passage: int = 200) -> DataFrame:
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // (4 * BLOCK))
     # The texts are written once, in buckets, so that each round's findings meet them without another exchange.
     name = f"passages_{uuid.uuid4().hex}"
-    (docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(blocks, BLOCKS).write.bucketBy(buckets, "block")
+    others = docs.drop("text", "n_bytes", "kept", "removed").columns
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in others]).alias("row"), "text")
+    kind = rows.schema["row"].dataType.simpleString()
+    (rows.mapInArrow(blocks, f"block long, rows array<{kind}>, sizes array<int>, body binary").write.bucketBy(buckets, "block")
      .option("path", run_dir(spark, "passages")).option("compression", "zstd").saveAsTable(name))
     texts = spark.table(name)
 
@@ -233,6 +236,7 @@ def remove_repeats(docs: DataFrame, passage: int = 200) -> DataFrame:
         found.append(verdicts.where("repeated").select("block", "at", "n"))
         left = verdicts.where("open").select("block", "at", "n")
     repeated = found[0].unionByName(found[1]).unionByName(found[2])
-    return (texts.join(gathered(repeated, "found"), "block", "left").select("doc_ids", "sizes", "body", "found")
+    return (texts.join(gathered(repeated, "found"), "block", "left").select("rows", "sizes", "body", "found")
             .mapInArrow(lambda b: cut(b, passage),
-                        "doc_id long, n_bytes long, kept binary, removed array<struct<start:long,end:long>>"))
+                        f"row {kind}, n_bytes long, kept binary, removed array<struct<start:long,end:long>>")
+            .select("row.*", "n_bytes", "kept", "removed"))

@@ -22,7 +22,7 @@ RULES: dict[str, str] = {
     "repeated_windows": "100 * n_repeat_words > 20 * n_words",
     "word_length": "word_chars < 2 * n_words or word_chars > 20 * n_words",
     "symbols": "10 * n_symbols > 3 * n_words",
-    "repeated_lines": "10 * n_dup_lines > 3 * n_lines",
+    "repeated_lines": "2 * n_dup_lines > n_lines",
 }
 #: Policies by version: the rules that reject a document.
 POLICIES: dict[str, tuple[str, ...]] = {
@@ -59,13 +59,14 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
         starts, F.struct(F.lit(-WINDOW).alias("last"), F.lit(0).cast("long").alias("n")),
         lambda a, x: F.struct(x.alias("last"), (a.n + F.least(x - a.last, F.lit(WINDOW))).alias("n")),
         lambda a: a.n)
-    return out.withColumn("_l", lines).withColumn("_m", F.struct(
+    # A generator keeps later filters above it; pushed below, they would measure again for each use.
+    return out.withColumn("_l", lines).withColumn("_m", F.explode(F.array(F.struct(
         F.size("_w").cast("long").alias("n_words"),
         (F.char_length(body) - removed_chars(body, SPACE)).cast("long").alias("word_chars"),
         removed_chars(body, SYMBOLS).cast("long").alias("n_symbols"),
         F.size("_l").cast("long").alias("n_lines"),
         (F.size("_l") - F.size(F.array_distinct("_l"))).cast("long").alias("n_dup_lines"),
-        F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"))).drop("_w", "_g", "_s", "_l")
+        F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"))))).drop("_w", "_g", "_s", "_l")
 
 
 def ledger(docs: DataFrame, text: str = "text") -> DataFrame:
