@@ -168,7 +168,9 @@ def judged(rows: DataFrame, last: bool) -> DataFrame:
         return alive.select("block", "at", "n", F.lit(True).alias("repeated"), F.lit(False).alias("open"))
     alive = stored(alive, "stretches")
     mixed = alive.where("mixed")
-    copies = mixed.groupBy("anchor", "stretch").agg(F.count("*").alias("c"), F.min(F.struct("block", "at")).alias("one"))
+    # Stored, so that the join can split the rows of a very common stretch.
+    copies = stored(mixed.groupBy("anchor", "stretch").agg(F.count("*").alias("c"), F.min(F.struct("block", "at")).alias("one")),
+                    "copies")
     told = mixed.join(copies, ["anchor", "stretch"]).select(
         "block", "at", "n", (F.col("c") > 1).alias("repeated"), (F.struct("block", "at") == F.col("one")).alias("open"))
     same = alive.where("not mixed").select("block", "at", "n", F.lit(True).alias("repeated"), F.lit(False).alias("open"))
