@@ -26,11 +26,11 @@ from regwatch.llm.storage import stored
 
 #: The end token: no word has a space.
 END = " "
-WORDS, ENDINGS, WIDTH = 447, 64, 24
+WORDS, ENDINGS, WIDTH = 447, 64, 16
 CLASSES = 1 + WORDS + ENDINGS
 #: Words whose counts every worker holds; the others meet their counts in a join.
 HELD = 100_000
-BATCH, NOISE, RATE = 8192, 48, 0.05
+BATCH, NOISE, RATE = 8192, 32, 0.05
 
 
 def tokens(text: str | None) -> list[bytes]:
