@@ -19,12 +19,17 @@ from pyspark.sql import functions as F
 # Markup whose content never becomes text. One alternation scanned left to
 # right, so a script holding "<!--" or a comment holding "<script>" is handled
 # by whichever construct opens first.
+# A self-closed script or style hides nothing after it.
 HIDDEN_MARKUP = (
     r"(?is)<!--.*?-->|<\?xml.*?\?>"
+    r"""|<(?:script|style)\b(?:[^>"'/]++|"[^"]*"|'[^']*'|/(?!>))*+/>"""
     r"|<script\b[^>]*>.*?</script\s*>|<style\b[^>]*>.*?</style\s*>"
 )
-# A tag opens with a letter, "/", "!" or "?"; a lone "<" in text is not a tag.
-TAG = r"<[A-Za-z/!?][^>]*>"
+# A CDATA section is character data.
+CDATA = r"(?s)<!\[CDATA\[(.*?)\]\]>"
+# A tag opens with a letter, "/", "!" or "?"; a lone "<" in text is not a tag. A
+# quoted attribute value may hold ">"; a tag with an open quote ends at the first one.
+TAG = r"""<[A-Za-z/!?](?:[^>"']++|"[^"]*"|'[^']*')*+>|<[A-Za-z/!?][^>]*>"""
 # Entity references, other text, and a lone ampersand.
 ENTITY_TOKENS = r"(&#[0-9]+;|&#[xX][0-9a-fA-F]+;|&[A-Za-z][A-Za-z0-9]*;|&|[^&]+)"
 # White space as Python's str.strip sees it: ASCII space and controls, the
@@ -90,7 +95,7 @@ def strip_white_space(c: Column) -> Column:
 def xhtml_text(content: Column) -> Column:
     """Plain text of an XHTML document held as UTF-8 bytes."""
     markup = F.regexp_replace(F.decode(content, "UTF-8"), HIDDEN_MARKUP, "")
-    pieces = F.split(markup, TAG)
+    pieces = F.split(F.regexp_replace(markup, CDATA, "$1"), TAG)
     cleaned = F.transform(pieces, lambda p: strip_white_space(decode_entities(p)))
     return F.array_join(F.filter(cleaned, lambda p: p != ""), " ")
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from regwatch import schemas
 from regwatch.functions import iso_date
 from regwatch.functions.text import xhtml_text
+from regwatch.operators.silver import listed_items
 
 XHTML = "application/xhtml+xml"
 PDF = "application/pdf"
@@ -26,7 +27,7 @@ def latest_accounts(enrichment: DataFrame) -> DataFrame:
     the smallest URL. The choice is made inside each company's own payload,
     so it needs no shuffle.
     """
-    items = F.from_json("filing_history", schemas.FILING_HISTORY_JSON).items
+    items = listed_items("filing_history", schemas.FILING_ITEM)
     candidates = F.filter(items, lambda i: (i.category == "accounts")
                           & i.links.document_metadata.isNotNull())
     # Ascending order of (dated, -days since epoch, url) puts the winner first.

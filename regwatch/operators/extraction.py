@@ -44,8 +44,11 @@ def unfenced(reply: Column) -> Column:
 def classify_replies(replies: DataFrame) -> DataFrame:
     """Replies with their parsed document and a reject reason (NULL when valid)."""
     text = F.regexp_replace(unfenced(F.col("reply")), SURROUNDING_SPACE, "")
-    doc = F.try_parse_json(text)
-    # The parser stops after the first value, so an object must also span the text.
+    # The parser stops after the first value. As the only element of an array the
+    # object must span the text: a second value or trailing words break the array.
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    alone = F.try_variant_get(listed, "$[1]", "variant").isNull()
+    doc = F.when(alone, F.try_variant_get(listed, "$[0]", "variant"))
     is_object = (F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False))
                  & text.startswith("{") & text.endswith("}"))
     df = replies.withColumn("doc", F.when(is_object, doc)).withColumn("is_object", is_object)

@@ -18,7 +18,8 @@ ACCURACY_GATE = 0.90
 # Pounds per input and output token.
 IN_RATE = "0.0000008"
 OUT_RATE = "0.000004"
-RATE_TYPE = "decimal(20,10)"
+# Narrow enough that products and sums keep all ten decimals.
+TOKEN_TYPE, RATE_TYPE, COST_TYPE = "decimal(13,0)", "decimal(12,10)", "decimal(24,10)"
 
 
 def cohort_rates(fact: DataFrame) -> DataFrame:
@@ -34,22 +35,9 @@ def cohort_rates(fact: DataFrame) -> DataFrame:
         F.sqrt(rate * (F.lit(1.0) - rate) / F.col("companies")).alias("std_error"))
 
 
-# Most sample rows sent to every task: a company number and a flag are about
-# 40 bytes, so a million rows stay near 40 MB.
-BROADCAST_SAMPLE_ROWS = 1_000_000
-
-
-def sampling_bias_check(fact: DataFrame, sample: DataFrame,
-                        sample_rows: int | None = None) -> DataFrame:
-    """Accounts-overdue rate of the enriched, bulk-only, hash-sample and whole cohorts.
-
-    ``sample_rows`` bounds the sample's size (the hash sample's ``n``); within
-    ``BROADCAST_SAMPLE_ROWS`` the sample is broadcast, otherwise it joins by
-    company number and adaptive execution picks the strategy from real sizes.
-    """
+def sampling_bias_check(fact: DataFrame, sample: DataFrame) -> DataFrame:
+    """Accounts-overdue rate of the enriched, bulk-only, hash-sample and whole cohorts."""
     members = sample.select("company_number", F.lit(True).alias("in_sample"))
-    if sample_rows is not None and sample_rows <= BROADCAST_SAMPLE_ROWS:
-        members = F.broadcast(members)
     marked = fact.join(members, "company_number", "left")
     overdue = F.col("f_accounts_overdue")
     cohorts = {
@@ -135,14 +123,15 @@ def cost_summary(calls: DataFrame, in_rate: str = IN_RATE, out_rate: str = OUT_R
     histogram, so only distinct costs are ranked.
     """
     unique = calls.dropDuplicates(["call_id"])
-    cost = (F.col("in_tokens").cast("decimal(20,0)") * F.lit(in_rate).cast(RATE_TYPE)
-            + F.coalesce(F.col("out_tokens"), F.lit(0)).cast("decimal(20,0)") * F.lit(out_rate).cast(RATE_TYPE))
-    costs = unique.select("query_type", cost.alias("cost"))
-    groups = costs.unionByName(costs.select(F.lit("all").alias("query_type"), "cost"))
-    hist = groups.groupBy("query_type", "cost").agg(F.count(F.lit(1)).alias("k"))
+    cost = (F.col("in_tokens").cast(TOKEN_TYPE) * F.lit(in_rate).cast(RATE_TYPE)
+            + F.coalesce(F.col("out_tokens"), F.lit(0)).cast(TOKEN_TYPE) * F.lit(out_rate).cast(RATE_TYPE))
+    by_type = (unique.select("query_type", cost.cast(COST_TYPE).alias("cost"))
+               .groupBy("query_type", "cost").agg(F.count(F.lit(1)).alias("k")))
+    overall = by_type.groupBy("cost").agg(F.sum("k").alias("k")).select(F.lit("all").alias("query_type"), "cost", "k")
+    hist = by_type.unionByName(overall)
     w = Window.partitionBy("query_type").orderBy("cost").rowsBetween(Window.unboundedPreceding, 0)
     hist = hist.withColumn("upto", F.sum("k").over(w))
-    totals = hist.groupBy("query_type").agg(F.sum("k").alias("n"), F.sum(F.col("cost") * F.col("k")).alias("total"))
+    totals = hist.groupBy("query_type").agg(F.sum("k").alias("n"), F.sum(F.col("cost") * F.col("k").cast(TOKEN_TYPE)).alias("total"))
     hist = hist.join(totals, "query_type")
     index = F.floor(F.col("n") * F.lit(0.95).cast("decimal(3,2)")).cast("bigint")
     p95 = (hist.where(F.col("upto") > index)

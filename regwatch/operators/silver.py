@@ -91,9 +91,19 @@ def company_live(enrichment: DataFrame) -> DataFrame:
     )
 
 
+def listed_items(body: str, item_schema: str) -> Column:
+    """The elements of a JSON body's ``items`` array, each parsed by itself.
+
+    An element that is not an object gives a struct of NULLs and does not
+    affect the others; items that are not an array give NULL.
+    """
+    items = F.from_json(body, "items array<string>").items
+    return F.transform(items, lambda i: F.from_json(i, item_schema))
+
+
 def flatten_officers(enrichment: DataFrame) -> DataFrame:
     """One row per appointment on each enriched company's first officers page."""
-    items = F.from_json("officers", schemas.OFFICERS_JSON).items
+    items = listed_items("officers", schemas.OFFICER_ITEM)
     df = enrichment.select("company_number", F.explode(items).alias("i"))
     link = F.col("i.links.officer.appointments")
     officer_id = F.nullif(F.split_part(link, F.lit("/"), F.lit(3)), F.lit(""))
@@ -123,7 +133,7 @@ def flatten_officers(enrichment: DataFrame) -> DataFrame:
 
 def flatten_filings(enrichment: DataFrame) -> DataFrame:
     """One row per filing on each enriched company's first filing-history page."""
-    items = F.from_json("filing_history", schemas.FILING_HISTORY_JSON).items
+    items = listed_items("filing_history", schemas.FILING_ITEM)
     df = enrichment.select("company_number", F.explode(items).alias("i"))
     return df.select(
         "company_number",

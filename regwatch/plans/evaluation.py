@@ -14,7 +14,7 @@ GOLD = ("company_enrichment", "fact_risk_flag")
 
 def sampling_bias_check(spark: SparkSession, root: str, n: int = worklists.SAMPLE_SIZE) -> DataFrame:
     p = pipeline(spark, root, "sampling-bias-check", store=GOLD)
-    return quality.sampling_bias_check(p.fact, worklists.hash_sample(p.raw.register_rows, n=n), sample_rows=n)
+    return quality.sampling_bias_check(p.fact, worklists.hash_sample(p.raw.register_rows, n=n))
 
 
 def extraction_coverage(spark: SparkSession, root: str) -> DataFrame:

@@ -72,7 +72,10 @@ def register_to_watchlist(spark: SparkSession, root: str, as_of: str = AS_OF,
     p = pipeline(spark, root, "register-to-watchlist", as_of=as_of, store=(
         "companies_raw", "company_enrichment", "officer_appointments", "silver_companies",
         "silver_company_live", "silver_officers", "silver_officer_appointments",
-        "director_network_risk", "company_network_flag", "ai_extracted_flags", "fact_risk_flag"))
+        "silver_filings", "director_network_risk", "company_network_flag", "ai_extracted_flags",
+        "extraction_rejects", "fact_risk_flag"))
+    # No later layer reads these; naming them writes them.
+    _ = p.officer_histories, p.filings, p.extraction_rejects
     order = [F.desc("risk_score"), F.asc("company_number")]
     top = p.fact.orderBy(*order).limit(k)
     return top.select(

@@ -16,6 +16,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.legacy.timeParserPolicy": "CORRECTED",
+    # Of a key that a JSON object repeats, the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Shuffle partitions are merged up to this size at run time, and scans
     # split files at the same size, so a task holds a bounded slice at any scale.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
