@@ -49,11 +49,12 @@ def decode_ranks(control: bytes, data: bytes, count: int) -> np.ndarray:
 
 def encode_block(ids: np.ndarray) -> tuple[bytes, bytes, bytes]:
     """Ranking, control and data bytes of a block's ids."""
-    known, place, counts = np.unique(ids, return_inverse=True, return_counts=True)
-    order = np.argsort(-counts, kind="stable")
-    rank = np.empty(len(order), np.uint32)
-    rank[order] = np.arange(len(order), dtype=np.uint32)
-    return known[order].astype("<u4").tobytes(), *encode_ranks(rank[place])
+    counts = np.bincount(ids)
+    known = np.flatnonzero(counts)
+    known = known[np.argsort(-counts[known], kind="stable")]
+    rank = np.zeros(len(counts), np.uint32)
+    rank[known] = np.arange(len(known), dtype=np.uint32)
+    return known.astype("<u4").tobytes(), *encode_ranks(rank[ids])
 
 
 def blocks(batches: Iterable[pa.RecordBatch], tokenizer: str | None) -> Iterator[pa.RecordBatch]:
@@ -118,7 +119,8 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     bases = totals.groupBy("part").agg(F.sum("n").alias("n")).select(
         "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base"))
-    return (files.mapInArrow(read_blocks, DOC_SCHEMA).join(bases, "part")
+    # The bases are as few as the written partitions, so the ids need not be exchanged.
+    return (files.mapInArrow(read_blocks, DOC_SCHEMA).join(F.broadcast(bases), "part")
             .select("doc_id", (F.col("base") + F.col("part_start")).alias("start"), "ids"))
 
 
