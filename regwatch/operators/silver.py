@@ -97,7 +97,7 @@ def listed_items(body: str, item_schema: str) -> Column:
     An element that is not an object gives a struct of NULLs and does not
     affect the others; items that are not an array give NULL.
     """
-    items = F.from_json(body, "items array<string>").items
+    items = F.try_variant_get(F.try_parse_json(F.col(body)), "$.items", "array<string>")
     return F.transform(items, lambda i: F.from_json(i, item_schema))
 
 
