@@ -1,4 +1,4 @@
-"""Column expressions shared by the operators. All run inside the JVM."""
+"""Column expressions shared by the operators. All but the PDF reader run inside the JVM."""
 
 from regwatch.functions.parsing import (
     basename,

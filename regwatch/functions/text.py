@@ -4,9 +4,6 @@ XHTML: comments, the XML declaration, scripts and styles are removed; the
 character data between tags forms pieces; each piece has its character
 references and named entities decoded and is stripped of white space; empty
 pieces are dropped and the rest joined by one space.
-
-PDF: the reader understands uncompressed content streams, where text is shown
-by ``(...) Tj`` operators in a single-byte encoding.
 """
 
 from __future__ import annotations
@@ -36,9 +33,6 @@ ENTITY_TOKENS = r"(&#[0-9]+;|&#[xX][0-9a-fA-F]+;|&[A-Za-z][A-Za-z0-9]*;|&|[^&]+)
 # Unicode separators (no-break space included), U+001C-U+001F and U+0085.
 WHITE_SPACE = r"[\s\p{Z}\x{1C}-\x{1F}\x{85}]"
 STRIP = rf"^{WHITE_SPACE}+|{WHITE_SPACE}+$"
-# A string shown by a PDF text operator, with its escaped characters. Runs of
-# plain characters are matched whole, so the engine does not branch per character.
-PDF_SHOW_TEXT = r"\(([^()\\]*(?:\\.[^()\\]*)*)\)\s*Tj"
 
 
 def _entity_map() -> Column:
@@ -98,11 +92,3 @@ def xhtml_text(content: Column) -> Column:
     pieces = F.split(F.regexp_replace(markup, CDATA, "$1"), TAG)
     cleaned = F.transform(pieces, lambda p: strip_white_space(decode_entities(p)))
     return F.array_join(F.filter(cleaned, lambda p: p != ""), " ")
-
-
-def pdf_text(content: Column) -> Column:
-    """Text shown by the ``Tj`` operators of an uncompressed PDF, joined by spaces."""
-    raw = F.decode(content, "ISO-8859-1")
-    shown = F.regexp_extract_all(raw, F.lit(PDF_SHOW_TEXT), 1)
-    unescaped = F.transform(shown, lambda s: F.regexp_replace(s, r"\\([()\\])", "$1"))
-    return F.array_join(F.filter(F.transform(unescaped, strip_white_space), lambda p: p != ""), " ")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from regwatch import schemas
 from regwatch.functions import iso_date
+from regwatch.functions.pdf import pdf_text
 from regwatch.functions.text import xhtml_text
 from regwatch.operators.silver import listed_items
 
@@ -71,6 +72,27 @@ def valid_pdfs(docs: DataFrame) -> DataFrame:
             ))
 
 
+def fetched_pdfs(docs: DataFrame) -> DataFrame:
+    """Company, filing date and content of each PDF fetched with success."""
+    return docs.where((F.col("content_type") == PDF) & (F.col("status") == 200)).select(
+        "company_number", "filing_date", "content")
+
+
+def document_text_pdf(files: DataFrame) -> DataFrame:
+    """Plain text per company and distinct PDF, with the latest filing date it is stored under.
+
+    Content without the ``%PDF`` signature gives no row; a scan or a file cut
+    short keeps its row without text. Files are read where they lie, and only
+    their digests and texts are shuffled.
+    """
+    pdfs = files.where(F.substring("content", 1, 4) == F.lit(PDF_MAGIC))
+    read = pdfs.select("company_number", F.sha2("content", 256).alias("document_sha256"), "filing_date",
+                       pdf_text(F.col("content")).alias("text"))
+    per_file = read.groupBy("company_number", "document_sha256").agg(
+        F.max("filing_date").alias("filing_date"), F.max("text").alias("text"))
+    return per_file.withColumn("char_count", F.coalesce(F.length("text"), F.lit(0)))
+
+
 def xhtml_fetches(docs: DataFrame) -> DataFrame:
     return docs.where((F.col("content_type") == XHTML) & (F.col("status") == 200)
                       & F.col("content").isNotNull())

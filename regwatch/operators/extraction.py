@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 import regwatch
-from regwatch.functions.text import pdf_text
-from regwatch.operators.rubric import FLAG_PATTERNS, KIND_PATTERNS, SENTENCE_BREAK
+from regwatch.functions.pdf import pdf_text
+from regwatch.operators.rubric import FLAG_PATTERNS, KIND_PATTERNS, SENTENCE_BREAK, instruction
 
 FLAGS = ("going_concern", "auditor_resignation", "related_party")
 # Stored evidence column of each flag.
@@ -88,6 +88,13 @@ def latest_per_company(flags: DataFrame) -> DataFrame:
             .select("company_number", "r.*"))
 
 
+def latest_valid_replies(replies: DataFrame) -> DataFrame:
+    """Each company's latest valid reply, unparsed."""
+    row = F.struct(*replies.columns)
+    return (classify_replies(replies).where(F.col("reason").isNull()).groupBy("company_number")
+            .agg(F.max_by(row, "requested_at").alias("r")).select("r.*"))
+
+
 def parse_extractions(replies: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Extracted flags (latest valid reply per company) and the rejected replies."""
     classified = classify_replies(replies)
@@ -171,28 +178,40 @@ MODEL_REPLY_SCHEMA = (
 )
 
 
-def extract_with_model(documents: DataFrame, client_factory: Callable[[], Callable[[str, bytes | str], str]],
-                       model: str, requested_at: datetime, content_col: str = "content") -> DataFrame:
-    """Send each document to a caller-supplied model and keep its raw reply or error.
+def model_inputs(accounts_documents: DataFrame, accounts_pdfs: DataFrame) -> DataFrame:
+    """What the model reads per company: the stored PDF's bytes, or the XHTML text where there is no PDF."""
+    text = accounts_documents.where(F.col("doc_text") != "").select("company_number", F.col("doc_text").alias("text"))
+    pdf = accounts_pdfs.select("company_number", F.col("pdf_bytes").alias("pdf"))
+    return text.join(pdf, "company_number", "full").select(
+        "company_number", "pdf", F.when(F.col("pdf").isNull(), F.col("text")).alias("text"))
+
+
+def extract_with_model(documents: DataFrame,
+                       client_factory: Callable[[], Callable[[str, str, bytes | str], str]],
+                       model: str, requested_at: datetime) -> DataFrame:
+    """Send each document with the rubric to a caller-supplied model and keep its raw reply or error.
 
+    ``documents`` has ``company_number`` and either ``pdf`` or ``text``.
     ``client_factory()`` is called once per partition and returns
-    ``model_fn(company_number, content) -> reply text``. One failure never
-    stops the batch. The result has the landed model-replies columns, stamped
-    with the run's ``requested_at``; write it out before parsing so retried
-    tasks and reruns make no new calls.
+    ``model_fn(company_number, instruction, content) -> reply text``, where
+    content is a PDF's bytes or a text. One failure never stops the batch. The
+    result has the landed model-replies columns, stamped with the run's
+    ``requested_at``; write it out before parsing so retried tasks and reruns
+    make no new calls.
     """
     # Ship this package's code inside the task, so workers need no install of it.
     cloudpickle.register_pickle_by_value(regwatch)
     stamp = pd.Timestamp(requested_at)
     stamp = stamp.tz_localize("UTC") if stamp.tzinfo is None else stamp.tz_convert("UTC")
+    question = instruction()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model_fn = client_factory()
         for batch in batches:
             replies, errors = [], []
-            for number, content in zip(batch["company_number"], batch[content_col]):
+            for number, pdf, text in zip(batch["company_number"], batch["pdf"], batch["text"]):
                 try:
-                    replies.append(model_fn(number, content))
+                    replies.append(model_fn(number, question, text if pdf is None else bytes(pdf)))
                     errors.append(None)
                 except Exception as err:
                     replies.append(None)
@@ -205,4 +224,4 @@ def extract_with_model(documents: DataFrame, client_factory: Callable[[], Callab
                 "requested_at": stamp,
             })
 
-    return documents.select("company_number", content_col).mapInPandas(run, MODEL_REPLY_SCHEMA)
+    return documents.select("company_number", "pdf", "text").mapInPandas(run, MODEL_REPLY_SCHEMA)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from regwatch.functions.text import STRIP, WHITE_SPACE
 from regwatch.operators.silver import active_human_officers
 
 # Linked-company statuses that mean a failure. Dissolution is context, not risk.
@@ -84,3 +85,47 @@ def company_network_flag(officers: DataFrame, directors: DataFrame) -> DataFrame
             .groupBy("company_number")
             .agg(F.max(class_level(F.col("classification"))).alias("network_risk_level"),
                  F.max("insolvent_companies").alias("worst_director_insolvencies")))
+
+
+def network_evidence(officers: DataFrame, directors: DataFrame, walked: DataFrame) -> DataFrame:
+    """Per company and network class: the active human officers in that class and when it was last known."""
+    risky = directors.where(F.col("classification").isin(*CLASS_LEVELS)).select("officer_id", "classification")
+    known = walked.groupBy("officer_id").agg(F.max("fetched_at").alias("fetched_at"))
+    links = active_human_officers(officers).select("company_number", "officer_id")
+    return (links.join(risky.join(known, "officer_id"), "officer_id")
+            .groupBy("company_number", "classification")
+            .agg(F.max("fetched_at").alias("known_at"),
+                 F.array_sort(F.collect_set("officer_id")).alias("officer_ids")))
+
+
+def identified_officers(walked: DataFrame) -> DataFrame:
+    """Officers whose stored history gives a name and a month and year of birth."""
+    born = [F.try_variant_get("doc", f"$.date_of_birth.{part}", "int").alias(f"dob_{part}") for part in ("month", "year")]
+    key = F.lower(F.regexp_replace(F.regexp_replace("first_name", STRIP, ""), f"{WHITE_SPACE}+", " "))
+    first = walked.where((F.col("page_no") == 0) & (F.col("first_status") == 200))
+    return first.select("officer_id", F.col("first_name").alias("officer_name"), key.alias("name_key"), *born).where(
+        (F.col("name_key") != "") & F.col("dob_month").isNotNull() & F.col("dob_year").isNotNull())
+
+
+def split_identities(officers: DataFrame, appointments: DataFrame) -> DataFrame:
+    """People listed under several officer ids, with the record of all their ids together.
+
+    ``officers`` is ``identified_officers``. One name and one month of birth make
+    one person. A company linked through two ids counts once. ``raised`` tells
+    that the whole record is classed worse than any single id's.
+    """
+    people = (officers.groupBy("name_key", "dob_month", "dob_year")
+              .agg(F.max("officer_name").alias("person_name"),
+                   F.array_sort(F.collect_set("officer_id")).alias("officer_ids"))
+              .where(F.size("officer_ids") > 1).drop("name_key")
+              .withColumn("person", F.col("officer_ids")[0]))
+    members = people.select("person", F.explode("officer_ids").alias("officer_id"))
+    edges = appointments.join(members, "officer_id")
+    whole = officer_counts(edges.withColumn("officer_id", F.col("person"))).drop("officer_name")
+    worst = (director_profile(edges).join(members, "officer_id").groupBy("person")
+             .agg(F.max(class_level(F.col("classification"))).alias("worst_single")))
+    df = people.join(whole.withColumnRenamed("officer_id", "person"), "person", "left").join(worst, "person", "left")
+    counts = ["total_companies", "insolvent_companies", "dissolved_companies"]
+    classed = df.fillna(0, [*counts, "worst_single"]).withColumn("classification", classify(F.col("insolvent_companies")))
+    return classed.select("person_name", "dob_month", "dob_year", "officer_ids", *counts, "classification",
+                          (class_level(F.col("classification")) > F.col("worst_single")).alias("raised"))

@@ -134,3 +134,89 @@ def score_companies(companies: DataFrame, live: DataFrame, turnover: DataFrame,
     """The gold risk fact: one scored row per register company."""
     joined = join_signals(companies, live, turnover, network, extracted)
     return risk_tier(risk_score(risk_flags(joined, as_of))).select(*SCORE_COLUMNS)
+
+
+def risk_changes(previous: DataFrame, current: DataFrame) -> DataFrame:
+    """Companies whose score, tier or any flag differs between two risk facts.
+
+    A company on one side only has NULL score and tier on the other, where no flag counts.
+    """
+    def side(df: DataFrame, name: str) -> DataFrame:
+        on = F.array_compact(F.array(*[F.when(F.col(f), F.lit(f)) for f in FLAG_COLUMNS]))
+        return df.select("company_number", F.col("risk_score").alias(f"{name}_score"),
+                         F.col("risk_tier").alias(f"{name}_tier"), on.alias(f"{name}_flags"))
+
+    both = side(previous, "previous").join(side(current, "current"), "company_number", "full")
+    before, after = (F.coalesce(f"{name}_flags", F.array().cast("array<string>")) for name in ("previous", "current"))
+    df = both.select(
+        "company_number", "previous_score", "current_score", "previous_tier", "current_tier",
+        F.array_sort(F.array_except(after, before)).alias("flags_gained"),
+        F.array_sort(F.array_except(before, after)).alias("flags_lost"))
+    return df.where(~F.col("previous_score").eqNullSafe(F.col("current_score"))
+                    | ~F.col("previous_tier").eqNullSafe(F.col("current_tier"))
+                    | (F.size("flags_gained") > 0) | (F.size("flags_lost") > 0))
+
+
+def flag_evidence(fact: DataFrame, companies: DataFrame, live: DataFrame, turnover: DataFrame,
+                  network: DataFrame, extracted: DataFrame) -> DataFrame:
+    """One row per company and flag that fires: its points, source, date of knowledge and deciding fact.
+
+    ``network`` is ``network_evidence``: per company and class, the officers
+    behind it. Only firing companies are joined with the sources.
+    """
+    fires = F.greatest(*[F.col(f) for f in FLAG_COLUMNS])
+    bulk = companies.select("company_number", F.struct(
+        "accounts_next_due", "conf_stmt_next_due", "incorporation_date").alias("c"))
+    profile = live.select("company_number", F.struct(
+        "accounts_overdue", "conf_stmt_overdue", "accounts_due_on", "conf_stmt_due", "live_status", "company_type",
+        "has_insolvency_history", "has_been_liquidated", "date_of_creation", "fetched_at").alias("l"))
+    officers = network.groupBy("company_number").agg(*[
+        F.max(F.when(F.col("classification") == name, F.struct("known_at", "officer_ids"))).alias(name)
+        for name in ("network_risk_high", "network_risk_medium")])
+    quotes = extracted.select("company_number", F.struct(extracted.columns).alias("a"))
+    df = fact.where(fires).select("company_number", "sic_code", *FLAG_COLUMNS)
+    for source in (bulk, profile, turnover.select("company_number", "recent_officer_changes"), officers, quotes):
+        df = df.join(source, "company_number", "left")
+
+    def text(*parts) -> Column:
+        """The parts that are known, separated by spaces."""
+        return F.concat_ws(" ", *[F.lit(p) if isinstance(p, str) else p.cast("string") for p in parts])
+
+    def overdue(live_flag: str, live_due: str, bulk_due: str) -> tuple[Column, Column]:
+        known = F.col(live_flag).isNotNull()
+        due = F.when(known, F.col(live_due)).otherwise(F.col(bulk_due))
+        return F.when(known, F.lit("live")).otherwise(F.lit("bulk")), text("overdue; due", F.coalesce(due.cast("string"), F.lit("date not stated")))
+
+    created = F.when(F.col("l.date_of_creation").isNotNull(), F.lit("live")).otherwise(F.lit("bulk"))
+    insolvency = text(F.when(F.col("l.has_insolvency_history"), F.lit("insolvency history")),
+                      F.when(F.col("l.has_been_liquidated"), F.lit("has been liquidated")))
+
+    def quoted(column: str) -> Column:
+        return F.coalesce(F.nullif(F.trim(F.col(f"a.{column}")), F.lit("")), F.lit("no quote given"))
+
+    decided = {
+        "f_accounts_overdue": overdue("l.accounts_overdue", "l.accounts_due_on", "c.accounts_next_due"),
+        "f_conf_stmt_overdue": overdue("l.conf_stmt_overdue", "l.conf_stmt_due", "c.conf_stmt_next_due"),
+        "f_strike_off": (F.lit("live"), text("status", F.col("l.live_status"))),
+        "f_insolvency_history": (F.lit("live"), insolvency),
+        "f_dormant": (F.lit("live"), text("company type", F.col("l.company_type"))),
+        "f_officer_turnover": (F.lit("officers"), text(F.col("recent_officer_changes"), "officer changes in a year")),
+        "f_new_watched_sector": (created, text(
+            "formed", F.coalesce("l.date_of_creation", "c.incorporation_date"), "in sector", F.col("sic_code"))),
+        "f_network_risk_high": (F.lit("appointments"), text("officers", F.array_join("network_risk_high.officer_ids", " "))),
+        "f_network_risk_medium": (F.lit("appointments"), text("officers", F.array_join("network_risk_medium.officer_ids", " "))),
+        "f_going_concern": (F.lit("accounts"), quoted("going_concern_ev")),
+        "f_auditor_resignation": (F.lit("accounts"), quoted("auditor_resign_ev")),
+        "f_related_party": (F.lit("accounts"), quoted("related_party_ev")),
+    }
+    rows = []
+    for rule in RULES:
+        source, detail = decided[rule.flag]
+        known_at = (F.when(source.isin("live", "officers"), F.col("l.fetched_at"))
+                    .when(source == "accounts", F.col("a.extracted_at")))
+        if rule.flag.startswith("f_network_risk_"):
+            known_at = F.col(f"{rule.flag.removeprefix('f_')}.known_at")
+        rows.append(F.when(F.col(rule.flag), F.struct(
+            F.lit(rule.flag).alias("flag"), F.lit(rule.weight).alias("points"), source.alias("source"),
+            known_at.alias("known_at"), detail.alias("detail"))))
+    return df.select("company_number", F.inline(F.array_compact(F.array(*rows))))

@@ -5,9 +5,9 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from regwatch.operators import documents, extraction, worklists
+from regwatch.functions.pdf import read_pdf
+from regwatch.operators import documents, extraction, grounding, worklists
 from regwatch.operators.rubric import rubric_reply
 from regwatch.plans.common import pipeline
 from regwatch.sources.raw import RawTables
@@ -33,15 +33,15 @@ def document_text(spark: SparkSession, root: str) -> DataFrame:
     return documents.document_text(RawTables(spark, root).document_responses)
 
 
-def fetch_accounts_text(spark: SparkSession, root: str) -> DataFrame:
+def fetch_accounts_text(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
     """Record each company's document format and XHTML text in the accounts documents table."""
-    p = pipeline(spark, root, "fetch-accounts-text")
+    p = pipeline(spark, root, "fetch-accounts-text", tables=tables)
     return p.warehouse.upsert("accounts_documents", p.accounts_documents, "company_number", "fetched_at")
 
 
-def fetch_accounts_pdf(spark: SparkSession, root: str) -> DataFrame:
+def fetch_accounts_pdf(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
     """Validate PDF signatures and store the genuine bodies in the accounts PDFs table."""
-    p = pipeline(spark, root, "fetch-accounts-pdf")
+    p = pipeline(spark, root, "fetch-accounts-pdf", tables=tables)
     return p.warehouse.upsert("accounts_pdfs", p.accounts_pdfs, "company_number", "fetched_at")
 
 
@@ -51,9 +51,9 @@ def extraction_inputs(spark: SparkSession, root: str, company: str | None = None
                                        company, limit)
 
 
-def extract_flags(spark: SparkSession, root: str) -> DataFrame:
+def extract_flags(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
     """Parse the landed replies, quarantine unusable ones and store the latest valid flags."""
-    p = pipeline(spark, root, "extract-flags", store=("extraction_rejects",))
+    p = pipeline(spark, root, "extract-flags", store=("extraction_rejects",), tables=tables)
     _ = p.extraction_rejects
     return p.warehouse.upsert("ai_extracted_flags", p.extracted, "company_number", "extracted_at")
 
@@ -71,20 +71,36 @@ def extract_with_rules(spark: SparkSession, root: str) -> DataFrame:
 
 def _rubric_client():
     """A deterministic stand-in model: the rubric read over the document's text."""
-    def read(company_number: str, content: str) -> str:
-        return rubric_reply(content)
+    def read(company_number: str, instruction: str, content: bytes | str) -> str:
+        return rubric_reply(content if isinstance(content, str) else read_pdf(content) or "")
     return read
 
 
 def extract_with_model(spark: SparkSession, root: str, client_factory=_rubric_client,
                        model: str = RULES_MODEL, requested_at: datetime | None = None) -> DataFrame:
-    """Send each stored document's text to the model and keep the raw replies.
+    """Send each company's stored PDF, or else its XHTML text, to the model with the rubric.
 
-    Replies are written before anything parses them, so reruns cost no new calls.
+    The raw replies are written before anything parses them, so reruns cost no new calls.
     """
     p = pipeline(spark, root, "extract-with-model")
-    docs = extraction.readable_documents(p.accounts_documents, p.accounts_pdfs)
+    docs = extraction.model_inputs(p.accounts_documents, p.accounts_pdfs)
     stamp = requested_at or datetime.now(timezone.utc)
-    replies = extraction.extract_with_model(docs.select("company_number", F.col("text").alias("content")),
-                                            client_factory, model, stamp)
-    return p.warehouse.write("model_replies", replies)
+    return p.warehouse.write("model_replies", extraction.extract_with_model(docs, client_factory, model, stamp))
+
+
+def document_text_pdf(spark: SparkSession, root: str) -> DataFrame:
+    """Text of every accounts PDF, from the fetched documents and from the archive."""
+    raw = RawTables(spark, root)
+    return documents.document_text_pdf(documents.fetched_pdfs(raw.document_responses).unionByName(
+        raw.accounts_archive.select("company_number", "filing_date", "content")))
+
+
+def evidence_grounding(spark: SparkSession, root: str, most_invented: float = 0.05) -> DataFrame:
+    """Check the model's quotes against the accounts; store the share that stands in none of them."""
+    p = pipeline(spark, root, "evidence-grounding")
+    fetched = p.raw.document_responses
+    texts = documents.document_text(fetched).select("company_number", "text").unionByName(
+        documents.document_text_pdf(documents.fetched_pdfs(fetched)).select("company_number", "text"))
+    checked = p.warehouse.write("evidence_grounding", grounding.ground_quotes(p.extracted, texts))
+    p.warehouse.write("invented_quotes", grounding.invented_share(checked, most_invented))
+    return checked

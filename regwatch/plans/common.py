@@ -1,4 +1,4 @@
-"""Shared job plumbing: a fresh warehouse per run and the pipeline over a landing folder."""
+"""Shared job plumbing: the warehouse of a run and the pipeline over a landing folder."""
 
 from __future__ import annotations
 
@@ -14,14 +14,14 @@ from regwatch.sources.store import Warehouse
 DEMO_SALT = "demo-salt-2026"
 
 
-def new_warehouse(spark: SparkSession, purpose: str) -> Warehouse:
-    """A warehouse in a new folder under the session's shared folder."""
-    return Warehouse(spark, run_dir(spark, purpose))
+def open_warehouse(spark: SparkSession, purpose: str, tables: str | None = None) -> Warehouse:
+    """The warehouse in the folder ``tables``, or a new one under the session's shared folder."""
+    return Warehouse(spark, tables or run_dir(spark, purpose))
 
 
 def pipeline(spark: SparkSession, root: str, purpose: str, store: tuple[str, ...] = (),
-             as_of: str = AS_OF, with_extraction: bool = True) -> Pipeline:
-    """The layers over ``root``, writing the ``store`` layers to a new warehouse."""
+             as_of: str = AS_OF, with_extraction: bool = True, tables: str | None = None) -> Pipeline:
+    """The layers over ``root``, writing the ``store`` layers to the warehouse in ``tables``."""
     apply_defaults(spark)
-    return Pipeline(spark, root, as_of=as_of, warehouse=new_warehouse(spark, purpose),
+    return Pipeline(spark, root, as_of=as_of, warehouse=open_warehouse(spark, purpose, tables),
                     store=store, with_extraction=with_extraction)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regwatch.operators import enrichment, worklists
-from regwatch.plans.common import new_warehouse, pipeline
+from regwatch.plans.common import open_warehouse, pipeline
 from regwatch.sources.raw import RawTables
 from regwatch.sources.register_csv import read_register
 from regwatch.sources.store import upsert
@@ -16,16 +16,16 @@ from regwatch.sources.store import upsert
 UPSERT_CUTOFF = "2026-09-15 00:00:00"
 
 
-def enrich_companies(spark: SparkSession, root: str) -> DataFrame:
+def enrich_companies(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
     """Assemble settled companies from the landed responses and merge them into the table."""
-    wh = new_warehouse(spark, "enrich-companies")
+    wh = open_warehouse(spark, "enrich-companies", tables)
     batch = enrichment.assemble_enrichment(RawTables(spark, root).company_responses)
     return wh.upsert("company_enrichment", batch, "company_number", "fetched_at")
 
 
 def upsert_enrichment(spark: SparkSession, root: str, cutoff: str = UPSERT_CUTOFF) -> DataFrame:
     """Merge the responses landed from ``cutoff`` on into the table built from earlier ones."""
-    wh = new_warehouse(spark, "upsert-enrichment")
+    wh = open_warehouse(spark, "upsert-enrichment")
     responses = RawTables(spark, root).company_responses
     at = F.lit(cutoff).cast("timestamp")
     current = wh.write("company_enrichment",
@@ -35,9 +35,9 @@ def upsert_enrichment(spark: SparkSession, root: str, cutoff: str = UPSERT_CUTOF
     return wh.write("company_enrichment", upsert(current, batch, "company_number", "fetched_at"))
 
 
-def enrich_officers(spark: SparkSession, root: str) -> DataFrame:
+def enrich_officers(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
     """Stitch landed appointment pages and merge the histories into the table."""
-    wh = new_warehouse(spark, "enrich-officers")
+    wh = open_warehouse(spark, "enrich-officers", tables)
     histories = enrichment.stitch_pages(RawTables(spark, root).appointment_pages)
     return wh.upsert("officer_appointments", histories, "officer_id", "fetched_at")
 
@@ -57,7 +57,7 @@ def pending_officers(spark: SparkSession, root: str) -> DataFrame:
 def hash_sample(spark: SparkSession, root: str, seed: str = worklists.SAMPLE_SEED,
                 n: int = worklists.SAMPLE_SIZE) -> DataFrame:
     """Draw the reproducible sample and store it as the new sample table."""
-    wh = new_warehouse(spark, "hash-sample")
+    wh = open_warehouse(spark, "hash-sample")
     sample = worklists.hash_sample(RawTables(spark, root).register_rows, seed, n)
     return wh.write("sample_targets", sample)
 
@@ -65,7 +65,7 @@ def hash_sample(spark: SparkSession, root: str, seed: str = worklists.SAMPLE_SEE
 def sample_rotation(spark: SparkSession, root: str, seed: str = worklists.SAMPLE_SEED,
                     n: int = worklists.SAMPLE_SIZE) -> DataFrame:
     """Store the new hash sample and report what to fetch, keep and drop."""
-    wh = new_warehouse(spark, "sample-rotation")
+    wh = open_warehouse(spark, "sample-rotation")
     p = pipeline(spark, root, "sample-rotation")
     sample = wh.write("sample_targets", worklists.hash_sample(p.raw.register_rows, seed, n))
     return wh.write("sample_rotation", worklists.sample_rotation(sample, p.enrichment))
@@ -87,7 +87,7 @@ def drop_stale(spark: SparkSession, root: str) -> DataFrame:
 
 def load_register(spark: SparkSession, folder: str) -> DataFrame:
     """Read every bulk file under ``folder`` and write the bronze register table."""
-    wh = new_warehouse(spark, "load-register")
+    wh = open_warehouse(spark, "load-register")
     return wh.write("companies_raw", read_register(spark, folder))
 
 

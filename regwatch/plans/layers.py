@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regwatch import AS_OF
-from regwatch.operators import quality
+from regwatch.operators import network, quality, scoring
 from regwatch.plans.common import pipeline
 
 SILVER_TABLES = ("company_enrichment", "silver_companies", "silver_company_live",
@@ -54,6 +54,20 @@ def network_refresh(spark: SparkSession, root: str) -> DataFrame:
     return p.network
 
 
+def split_identities(spark: SparkSession, root: str) -> DataFrame:
+    """People under several officer ids, whose insolvency record each id alone understates."""
+    p = pipeline(spark, root, "split-identities")
+    return network.split_identities(network.identified_officers(p.walked_pages), p.officer_appointments)
+
+
+def flag_evidence(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """Case file: what decided each flag that fires, and when that was known."""
+    p = pipeline(spark, root, "flag-evidence", as_of=as_of, store=(
+        "company_enrichment", "silver_officers", "director_network_risk", "ai_extracted_flags", "fact_risk_flag"))
+    officers = network.network_evidence(p.officers, p.directors, p.walked_pages)
+    return scoring.flag_evidence(p.fact, p.companies, p.company_live, p.turnover, officers, p.extracted)
+
+
 def gold_scoring(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """Score every register company and write the gold risk fact as a full rebuild."""
     return pipeline(spark, root, "gold-scoring", store=("company_enrichment", "fact_risk_flag"),

@@ -25,9 +25,10 @@ class Pipeline:
 
     def __init__(self, spark: SparkSession, root: str, as_of: str = AS_OF,
                  warehouse: Warehouse | None = None, store: tuple[str, ...] = (),
-                 with_extraction: bool = True):
+                 with_extraction: bool = True, raw=None):
         self.spark = spark
-        self.raw = RawTables(spark, root)
+        # The landing tables by name: those under root, or others that the caller has merged.
+        self.raw = raw or RawTables(spark, root)
         self.as_of = as_of
         self.warehouse = warehouse
         self.store = set(store)

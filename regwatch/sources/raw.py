@@ -13,6 +13,7 @@ RAW_TABLES = {
     "company_responses": "an API request for a sampled company's profile, officers or filings",
     "appointment_pages": "a request for one page of an officer's appointment history",
     "document_responses": "a fetch of a company's latest accounts document",
+    "accounts_archive": "an accounts PDF received outside the fetcher",
     "model_replies": "a model request to read a company's accounts",
     "model_calls": "a logged model call with its token counts",
     "extraction_labels": "a hand label of a read company's accounts",

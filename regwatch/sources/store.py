@@ -2,7 +2,9 @@
 
 Parquet has no MERGE, and overwriting a path from a plan that reads it deletes
 the data before the plan runs. Every write therefore goes to a new snapshot
-folder, and a table's current version is the newest snapshot.
+folder, and a table's current version is the newest complete snapshot on
+storage, so a later session finds what an earlier one stored. A table has one
+writer at a time. Old snapshots stay until their owner removes them.
 """
 
 from __future__ import annotations
@@ -20,12 +22,32 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+SNAPSHOT_PREFIX = "snapshot-"
+
+
+def complete_folders(spark: SparkSession, root: str, prefix: str) -> list[str]:
+    """Names of the completely written folders under ``root`` that start with ``prefix``, sorted."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    names = [s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory()]
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return sorted(n for n in names if n.startswith(prefix) and fs.exists(done(f"{root}/{n}/_SUCCESS")))
+
+
+def newest_snapshot(spark: SparkSession, table_root: str) -> str | None:
+    """The folder with the current version of the table kept under ``table_root``."""
+    names = complete_folders(spark, table_root, SNAPSHOT_PREFIX)
+    return f"{table_root}/{names[-1]}" if names else None
+
+
 def read_or_empty(spark: SparkSession, path: str | None, schema: str | StructType) -> DataFrame:
     """The table at ``path``, or an empty table of ``schema`` when it was never written."""
     if path is None:
         return spark.createDataFrame([], schema)
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).parquet(newest_snapshot(spark, path) or path)
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err).lower():
             return spark.createDataFrame([], schema)
@@ -56,32 +78,49 @@ def upsert(current: DataFrame, updates: DataFrame, key: str | list[str],
     return kept.unionByName(latest.select(*current.columns))
 
 
+def merge_newest(current: DataFrame, updates: DataFrame, key: list[str], order_col: str) -> DataFrame:
+    """Both tables' rows, the newest for each key; on a tie the current row stays.
+
+    ``current`` has one row per key. It is only joined with the updates' keys,
+    so with few updates its rows are not moved. Merging the same updates again
+    changes nothing.
+    """
+    latest = dedupe_latest(updates, key, order_col)
+    times = latest.select(*key, F.col(order_col).alias("_newer"))
+    kept = (current.join(times, key, "left")
+            .where(F.col("_newer").isNull() | (F.col("_newer") <= F.col(order_col))).select(*current.columns))
+    stored = current.select(*key, F.col(order_col).alias("_stored"))
+    won = (latest.join(stored, key, "left")
+           .where(F.col("_stored").isNull() | (F.col("_stored") < F.col(order_col))).select(*current.columns))
+    return kept.unionByName(won)
+
+
 class Warehouse:
     """Named tables under one root; each write is a new snapshot folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._current: dict[str, str] = {}
 
     def table_root(self, name: str) -> str:
         return os.path.join(self.root, name)
 
     def snapshot_path(self, name: str) -> str:
-        return os.path.join(self.table_root(name), f"snapshot-{uuid.uuid4().hex[:12]}")
+        names = complete_folders(self.spark, self.table_root(name), SNAPSHOT_PREFIX)
+        number = int(names[-1].split("-")[1]) + 1 if names else 0
+        return os.path.join(self.table_root(name), f"{SNAPSHOT_PREFIX}{number:010d}-{uuid.uuid4().hex[:12]}")
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as the new version of ``name`` and return it as stored."""
         path = self.snapshot_path(name)
         write_table(df, path)
-        self._current[name] = path
         return self.spark.read.parquet(path)
 
     def path(self, name: str) -> str | None:
-        return self._current.get(name)
+        return newest_snapshot(self.spark, self.table_root(name))
 
     def read(self, name: str, schema: str | StructType | None = None) -> DataFrame:
-        path = self._current.get(name)
+        path = self.path(name)
         if path is None:
             if schema is None:
                 raise KeyError(f"table {name!r} has not been written")
@@ -91,8 +130,12 @@ class Warehouse:
     def upsert(self, name: str, updates: DataFrame, key: str | list[str],
                order_col: str | None = None) -> DataFrame:
         """Merge ``updates`` into ``name`` by key, writing a new snapshot."""
-        if name in self._current:
+        if self.path(name):
             merged = upsert(self.read(name), updates, key, order_col)
         else:
             merged = dedupe_latest(updates, [key] if isinstance(key, str) else list(key), order_col)
         return self.write(name, merged)
+
+    def merge_newest(self, name: str, updates: DataFrame, key: list[str], order_col: str) -> DataFrame:
+        """Merge ``updates`` into ``name``, each key keeping its newest row, in a new snapshot."""
+        return self.write(name, merge_newest(self.read(name, updates.schema), updates, key, order_col))

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from regwatch.sources.store import complete_folders
+
 VERSION_PREFIX = "v="
 
 
@@ -18,25 +20,10 @@ class VersionedTable:
         self.root = root.rstrip("/")
         self.schema = schema
 
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        return path.getFileSystem(conf), path, jvm
-
     def versions(self) -> list[int]:
         """Complete versions, oldest first."""
-        fs, path, jvm = self._fs()
-        if not fs.exists(path):
-            return []
-        found = []
-        for status in fs.listStatus(path):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(VERSION_PREFIX):
-                done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-                if fs.exists(done):
-                    found.append(int(name[len(VERSION_PREFIX):]))
-        return sorted(found)
+        names = complete_folders(self.spark, self.root, VERSION_PREFIX)
+        return [int(name.removeprefix(VERSION_PREFIX)) for name in names]
 
     def version_path(self, version: int) -> str:
         return f"{self.root}/{VERSION_PREFIX}{version:012d}"

@@ -7,7 +7,8 @@ from datetime import date, datetime
 
 from pyspark.sql import functions as F
 
-from regwatch.functions.text import pdf_text, xhtml_text
+from regwatch.functions.pdf import pdf_text
+from regwatch.functions.text import xhtml_text
 from regwatch.operators import documents, extraction
 from regwatch.operators.rubric import read_text
 
@@ -60,9 +61,11 @@ def test_xhtml_text_pieces(spark):
 
 
 def test_pdf_text_reads_shown_strings(spark):
-    body = b"%PDF-1.7\nBT (First line.) Tj ET\nBT (Paren \\(x\\) \xa31.) Tj ET\n"
-    df = spark.createDataFrame([(bytearray(body),)], "content binary")
-    assert df.select(pdf_text(F.col("content")).alias("t")).first().t == "First line. Paren (x) £1."
+    body = (b"%PDF-1.7\n1 0 obj\n<< /Length 52 >>\nstream\nBT (First line.) Tj ET\nBT (Paren \\(x\\) \xa31.) Tj ET\n"
+            b"endstream\nendobj\n%%EOF")
+    df = spark.createDataFrame([(bytearray(body),), (None,)], "content binary")
+    assert [r.t for r in df.select(pdf_text(F.col("content")).alias("t")).collect()] == [
+        "First line. Paren (x) £1.", None]
 
 
 def test_valid_pdfs_keep_signed_bodies_only(spark):
@@ -168,18 +171,21 @@ def test_rules_reader_in_spark_agrees_with_rubric(spark):
 
 
 def failing_client():
-    def call(number, content):
+    def call(number, instruction, content):
         if number == "bad":
             raise RuntimeError("model unavailable")
-        return json.dumps({"echo": content})
+        return json.dumps({"echo": content if isinstance(content, str) else content.hex(),
+                           "asked": "going_concern" in instruction})
     return call
 
 
 def test_model_runner_keeps_errors_per_document(spark):
-    docs = spark.createDataFrame([("ok", "text one"), ("bad", "text two")], "company_number string, content string")
+    docs = spark.createDataFrame([("ok", None, "text one"), ("bad", None, "text two"), ("pdf", bytearray(b"%P"), None)],
+                                 "company_number string, pdf binary, text string")
     stamp = datetime(2026, 9, 30, 12)
     out = {r.company_number: r for r in
            extraction.extract_with_model(docs, failing_client, "stub", stamp).collect()}
-    assert json.loads(out["ok"].reply) == {"echo": "text one"} and out["ok"].error is None
+    assert json.loads(out["pdf"].reply) == {"echo": "2550", "asked": True}
+    assert json.loads(out["ok"].reply) == {"echo": "text one", "asked": True} and out["ok"].error is None
     assert out["bad"].reply is None and "model unavailable" in out["bad"].error
     assert out["ok"].requested_at == stamp
