@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from regwatch import schemas
 from regwatch.functions import bulk_file_line, day_first_date, iso_date, json_bool, json_int
+from regwatch.functions.text import WHITE_SPACE
 
 # Of several register lines for one company, the greatest by these columns
 # wins (binary order, NULL lowest). They also hold every value the silver
@@ -42,7 +43,7 @@ def clean_companies(register: DataFrame, as_of: str) -> DataFrame:
         F.col("companynumber").alias("company_number"),
         F.btrim(F.col("l.companyname"), F.lit(" ")).alias("company_name"),
         F.col("l.companystatus").alias("company_status"),
-        F.coalesce(F.upper(F.regexp_replace(F.col("l.regaddress_postcode"), r"\s", "")),
+        F.coalesce(F.upper(F.regexp_replace(F.col("l.regaddress_postcode"), WHITE_SPACE, "")),
                    F.lit("")).alias("postcode_key"),
         F.col("l.regaddress_posttown").alias("post_town"),
         day_first_date("l.incorporationdate").alias("incorporation_date"),

@@ -90,3 +90,18 @@ def test_reply_stream_keeps_latest_valid_and_quarantines_once(spark, tmp_folder)
     assert rows(got) == rows(flags)
     quarantined = spark.read.parquet(f"{table}/rejects").drop("batch")
     assert rows(quarantined) == rows(rejects)
+
+
+def test_register_stream_reads_each_file_by_its_header(spark, tmp_path):
+    landing, table, checkpoint = (str(tmp_path / name) for name in ("landing", "table", "checkpoint"))
+    os.makedirs(landing)
+    files = {"BasicCompanyData-1.csv": '"CompanyNumber","CompanyName"\n"001","ACME"\n',
+             "notes.csv": '"CompanyNumber"\n"999"\n',
+             "BasicCompanyData-2.csv": '"CompanyName"," CompanyNumber","URI"\n"BETA","002",""\n'}
+    for name, content in files.items():
+        with open(os.path.join(landing, name), "w") as f:
+            f.write(content)
+        streams.register_file_stream(spark, landing, table, checkpoint).awaitTermination()
+    lines = streams.read_streamed_register(spark, table).select("companynumber", "companyname", "uri", "source_file")
+    assert sorted(tuple(r) for r in lines.collect()) == [
+        ("001", "ACME", None, "BasicCompanyData-1.csv"), ("002", "BETA", None, "BasicCompanyData-2.csv")]
