@@ -25,15 +25,21 @@ def write_table(df: DataFrame, path: str) -> None:
 SNAPSHOT_PREFIX = "snapshot-"
 
 
-def complete_folders(spark: SparkSession, root: str, prefix: str) -> list[str]:
-    """Names of the completely written folders under ``root`` that start with ``prefix``, sorted."""
+def folders(spark: SparkSession, root: str, prefix: str) -> list[str]:
+    """Names of the folders under ``root`` that start with ``prefix``, sorted."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(path):
         return []
     names = [s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory()]
-    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    return sorted(n for n in names if n.startswith(prefix) and fs.exists(done(f"{root}/{n}/_SUCCESS")))
+    return sorted(n for n in names if n.startswith(prefix))
+
+
+def complete_folders(spark: SparkSession, root: str, prefix: str) -> list[str]:
+    """Those of the folders under ``root`` that are completely written."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [n for n in folders(spark, root, prefix) if fs.exists(path(f"{root}/{n}/_SUCCESS"))]
 
 
 def newest_snapshot(spark: SparkSession, table_root: str) -> str | None:

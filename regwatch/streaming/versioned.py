@@ -1,39 +1,56 @@
-"""A table kept as numbered snapshot versions, written once per micro-batch.
+"""A keyed table that each micro-batch rewrites only where its keys lie.
 
-Version ``n`` is built from the newest complete version below ``n``. A batch
-replayed after a failure rewrites its own version from the same input, so the
-result is the same and nothing is applied twice.
+Rows are dealt to a fixed number of splits by a hash of their key. Version ``n``
+holds the splits that batch ``n`` touched, and a split's current rows are those
+of the newest complete version that has it. A batch replayed after a failure
+reads the versions below its own and writes its own again, so nothing is
+applied twice. Old versions stay until the table's owner removes them.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from regwatch.sources.store import complete_folders
+from regwatch.sources.store import complete_folders, folders
 
 VERSION_PREFIX = "v="
+#: Part of the stored layout: a table written with one number cannot be read with another.
+SPLITS = 64
 
 
 class VersionedTable:
-    def __init__(self, spark: SparkSession, root: str, schema: str):
+    def __init__(self, spark: SparkSession, root: str, schema: str, key: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
-
-    def versions(self) -> list[int]:
-        """Complete versions, oldest first."""
-        names = complete_folders(self.spark, self.root, VERSION_PREFIX)
-        return [int(name.removeprefix(VERSION_PREFIX)) for name in names]
+        self.split = F.pmod(F.xxhash64(key), F.lit(SPLITS)).cast("int")
 
     def version_path(self, version: int) -> str:
         return f"{self.root}/{VERSION_PREFIX}{version:012d}"
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The newest complete version (below ``before`` when given), or an empty table."""
-        versions = [v for v in self.versions() if before is None or v < before]
-        if not versions:
+    def touched(self, batch: DataFrame) -> set[int]:
+        """The splits in which the keys of ``batch`` lie."""
+        return {row.split for row in batch.select(self.split.alias("split")).distinct().collect()}
+
+    def read(self, before: int | None = None, splits: set[int] | None = None) -> DataFrame:
+        """Current rows, or those below version ``before``; of all splits or only the given ones."""
+        wanted = {f"split={s}" for s in (range(SPLITS) if splits is None else splits)}
+        paths = []
+        for name in reversed(complete_folders(self.spark, self.root, VERSION_PREFIX)):
+            if not wanted:
+                break
+            if before is None or int(name.removeprefix(VERSION_PREFIX)) < before:
+                found = wanted.intersection(folders(self.spark, f"{self.root}/{name}", "split="))
+                paths += [f"{self.root}/{name}/{split}" for split in sorted(found)]
+                wanted -= found
+        if not paths:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.version_path(versions[-1]))
-
-    def write(self, version: int, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(self.version_path(version))
+        return self.spark.read.schema(f"{self.schema}, _row boolean").parquet(*paths).where("_row").drop("_row")
+
+    def write(self, version: int, rows: DataFrame, splits: set[int]) -> None:
+        """Store ``rows`` as all that the given splits now hold."""
+        # A marker row in each split keeps the folder of one that has become empty.
+        marks = self.spark.createDataFrame([(s, False) for s in sorted(splits)], "split int, _row boolean")
+        marked = rows.withColumns({"split": self.split, "_row": F.lit(True)}).unionByName(marks, allowMissingColumns=True)
+        marked.hint("rebalance", "split").write.mode("overwrite").partitionBy("split").parquet(self.version_path(version))

@@ -42,7 +42,7 @@ def test_enrichment_stream_ignores_late_rows_and_restarts(spark, tmp_folder):
     for landing in land(spark, folder, batches, RESPONSES):
         # Each batch runs in a new query: a stop and restart from the checkpoint.
         streams.company_enrichment_stream(spark, landing, table, checkpoint).awaitTermination()
-    got = VersionedTable(spark, table, schemas.COMPANY_ENRICHMENT).read()
+    got = streams.enrichment_table(spark, table).read()
     everything = spark.createDataFrame([r for b in batches for r in b], RESPONSES)
     assert rows(got) == rows(enrichment.assemble_enrichment(everything))
     assert [r.profile for r in got.collect()] == ['{"v":2}']
@@ -63,7 +63,7 @@ def test_officer_stream_restitches_when_pages_arrive(spark, tmp_folder):
     for landing in land(spark, folder, batches, PAGES):
         streams.officer_history_stream(spark, landing, table, checkpoint).awaitTermination()
     got = {r.officer_id: r for r in
-           VersionedTable(spark, f"{table}/histories", schemas.OFFICER_APPOINTMENTS).read().collect()}
+           streams.history_table(spark, table).read().collect()}
     everything = spark.createDataFrame([r for b in batches for r in b], PAGES)
     want = {r.officer_id: r for r in enrichment.stitch_pages(everything).collect()}
     assert set(got) == set(want) == {"o1", "o2"}
@@ -84,7 +84,7 @@ def test_reply_stream_keeps_latest_valid_and_quarantines_once(spark, tmp_folder)
     table, checkpoint = os.path.join(folder, "table"), os.path.join(folder, "checkpoint")
     for landing in land(spark, folder, batches, schemas.MODEL_REPLIES):
         streams.extraction_reply_stream(spark, landing, table, checkpoint).awaitTermination()
-    got = VersionedTable(spark, f"{table}/flags", schemas.EXTRACTED_FLAGS).read()
+    got = streams.flag_table(spark, table).read()
     everything = spark.createDataFrame([r for b in batches for r in b], schemas.MODEL_REPLIES)
     flags, rejects = extraction.parse_extractions(everything)
     assert rows(got) == rows(flags)
@@ -105,3 +105,27 @@ def test_register_stream_reads_each_file_by_its_header(spark, tmp_path):
     lines = streams.read_streamed_register(spark, table).select("companynumber", "companyname", "uri", "source_file")
     assert sorted(tuple(r) for r in lines.collect()) == [
         ("001", "ACME", None, "BasicCompanyData-1.csv"), ("002", "BETA", None, "BasicCompanyData-2.csv")]
+
+
+def test_small_batch_rewrites_only_its_splits(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "table"), "k string, v int", "k")
+    first = spark.createDataFrame([(f"k{i}", i) for i in range(200)], "k string, v int")
+    table.write(0, first, table.touched(first))
+    batch = first.where("k = 'k7'")
+    splits = table.touched(batch)
+    left = table.read(1, splits).where("k != 'k7'")
+    assert len(splits) == 1 and left.count() < 20
+    table.write(1, left, splits)
+    assert [f for f in os.listdir(table.version_path(1)) if f.startswith("split=")] == [f"split={min(splits)}"]
+    assert rows(table.read()) == rows(first.where("k != 'k7'"))
+    # A replay sees the table as it was before its own version.
+    assert rows(table.read(before=1)) == rows(first)
+
+
+def test_split_that_becomes_empty_stays_empty(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "table"), "k string, v int", "k")
+    only = spark.createDataFrame([("a", 1), (None, 2)], "k string, v int")
+    table.write(0, only, table.touched(only))
+    assert table.read().count() == 2
+    table.write(1, only.limit(0), table.touched(only))
+    assert table.read().count() == 0
