@@ -45,8 +45,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut 200-byte passages that stand elsewhere too; a character cut in half goes as a whole."""
-    cut = passages.remove_repeats(docs, passage=200)
-    text = F.when(F.col("n_bytes") > 0, F.try_validate_utf8(F.col("kept").cast("string")))
+    cut = passages.remove_repeats(docs, passage=200, characters=True)
+    text = F.when(F.col("n_bytes") > 0, F.col("kept").cast("string"))
     return cut.withColumn("text", text).select(docs.columns)
 
 

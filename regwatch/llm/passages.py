@@ -177,7 +177,18 @@ def judged(rows: DataFrame, last: bool) -> DataFrame:
     return told.unionByName(same)
 
 
-def cut(batches: Iterable[pa.RecordBatch], passage: int) -> Iterator[pa.RecordBatch]:
+def widened(gone: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """``gone`` with every other byte of the UTF-8 characters that it has a part of."""
+    gone, inner = gone.copy(), text & 0xC0 == 0x80
+    # A character has up to three bytes after its first.
+    for _ in range(3):
+        gone[:-1] |= gone[1:] & inner[1:]
+    for _ in range(3):
+        gone[1:] |= gone[:-1] & inner[1:]
+    return gone
+
+
+def cut(batches: Iterable[pa.RecordBatch], passage: int, characters: bool) -> Iterator[pa.RecordBatch]:
     """One row per document of each block (rows, sizes, body, found), without the repeated passages."""
     for batch in batches:
         for others, sizes, body, found in zip(*(batch.column(k) for k in range(4))):
@@ -188,6 +199,8 @@ def cut(batches: Iterable[pa.RecordBatch], passage: int) -> Iterator[pa.RecordBa
                 np.add.at(marks, at, 1)
                 np.add.at(marks, at + n + passage - 1, -1)
             gone = np.cumsum(marks[:-1]) > 0
+            if characters:
+                gone = widened(gone, text)
             kept, removed = [], []
             for end, size in zip(ends, sizes.as_py()):
                 own, body_part = gone[end - size:end], text[end - size:end]
@@ -199,7 +212,7 @@ def cut(batches: Iterable[pa.RecordBatch], passage: int) -> Iterator[pa.RecordBa
                                    pa.array(removed, spans)], names=["row", "n_bytes", "kept", "removed"])
 
 
-def remove_repeats(docs: DataFrame, passage: int = 200) -> DataFrame:
+def remove_repeats(docs: DataFrame, passage: int = 200, characters: bool = False) -> DataFrame:
     """``docs`` with ``n_bytes``, ``kept`` and ``removed`` in place of ``text``.
 
     Every byte is removed that lies in a string of ``passage`` bytes (32 at
@@ -207,7 +220,8 @@ def remove_repeats(docs: DataFrame, passage: int = 200) -> DataFrame:
     included. ``kept`` holds the other bytes, ``removed`` the cut spans. Null and
     short texts keep all they have, repeated rows lose everything long enough,
     other columns stay, but for those named like the new ones, and an empty table
-    gives an empty one.
+    gives an empty one. With ``characters``, a character that a cut would split
+    goes as a whole, so that ``kept`` is valid UTF-8.
 
     Two different strings get the same rank with a chance of about 2^-64.
     """
@@ -239,6 +253,6 @@ def remove_repeats(docs: DataFrame, passage: int = 200) -> DataFrame:
         left = verdicts.where("open").select("block", "at", "n")
     repeated = found[0].unionByName(found[1]).unionByName(found[2])
     return (texts.join(gathered(repeated, "found"), "block", "left").select("rows", "sizes", "body", "found")
-            .mapInArrow(lambda b: cut(b, passage),
+            .mapInArrow(lambda b: cut(b, passage, characters),
                         f"row {kind}, n_bytes long, kept binary, removed array<struct<start:long,end:long>>")
             .select("row.*", "n_bytes", "kept", "removed"))

@@ -42,3 +42,12 @@ def test_stages_keep_the_columns_and_one_of_each_group(spark):
     kept = {r.doc_id for r in docs.collect()}
     assert 0 in kept and not kept & {12, 13, 14, 15}
     assert corpus_pipeline.STAGES[-1][1](spark, docs, "").count() >= len(kept)
+
+
+def test_a_cut_inside_a_character_keeps_the_rest_of_the_text(spark):
+    shared = "".join(random.Random(6).choices("abcdefgh ", k=250))
+    # The letters around the passage share a byte with their counterparts: the first one after it, the last one before it.
+    texts = [f"premier é{shared}été", f"segundo ĩ{shared}ño", f"third 😩{shared}😁 end"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    assert got == {0: "premier té", 1: "segundo o", 2: "third 😁 end"}
