@@ -36,11 +36,13 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates.
 
-    Of rows that share an id one stays. Rows without an id cannot be told apart and all stay.
+    Different texts that share an id count as different documents; of rows that
+    share both one stays. Rows without an id cannot be told apart and all stay.
     """
-    groups = simhash.near_duplicates(docs.where("doc_id is not null"), shingle=3, radius=2)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null"))
+    first = simhash.representatives(docs.where("doc_id is not null"), shingle=3, radius=2)
+    key = ["doc_id", "text_hash"]
+    kept = docs.withColumn("text_hash", F.xxhash64("text")).join(first, key, "left_semi").dropDuplicates(key)
+    return kept.select(docs.columns).unionByName(docs.where("doc_id is null"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regwatch.llm.components import components
@@ -39,15 +39,21 @@ def fingerprint(text: str | None, shingle: int) -> int:
     return int.from_bytes(np.packbits(2 * ones > len(hashes)).tobytes(), "big", signed=True)
 
 
-def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """(doc_id, fingerprint) of each document, A-Z lower-cased, words split at ASCII white space."""
+def fingerprints(docs: DataFrame, shingle: int = 3, *others: Column) -> DataFrame:
+    """(doc_id, fingerprint) of each document, A-Z lower-cased, words split at ASCII white space.
+
+    ``others`` are columns to keep between the two.
+    """
 
     def computed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = [fingerprint(text.as_py(), shingle) for text in batch.column(1)]
-            yield pa.record_batch([batch.column(0), pa.array(values, pa.int64())], names=["doc_id", "fingerprint"])
+            *kept, texts = batch.columns
+            values = pa.array([fingerprint(text.as_py(), shingle) for text in texts], pa.int64())
+            yield pa.record_batch([*kept, values], names=[*batch.schema.names[:-1], "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(computed, "doc_id long, fingerprint long")
+    rows = docs.select(F.col("doc_id").cast("long"), *others, "text")
+    kinds = [f"{name} {kind}" for name, kind in rows.dtypes[:-1]]
+    return rows.mapInArrow(computed, ", ".join([*kinds, "fingerprint long"]))
 
 
 def masks(radius: int) -> list[int]:
@@ -98,6 +104,13 @@ def near_links(values: DataFrame, radius: int) -> DataFrame:
     return found.unionByName(groups.select(F.explode("x").alias("a"), F.col("x")[0].alias("b")).where("a != b")).distinct()
 
 
+def rooted(known: DataFrame, key: Column, radius: int) -> DataFrame:
+    """(fingerprint, first, root) of each distinct fingerprint: its least ``key``, and the fingerprint that names its group."""
+    first = known.groupBy("fingerprint").agg(F.min(key).alias("first"))
+    roots = components(near_links(first.select("fingerprint"), radius)).withColumnRenamed("node", "fingerprint")
+    return first.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
     """(doc_id, fingerprint, component_id) of each document of ``docs`` (doc_id, text).
 
@@ -108,9 +121,17 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataF
     ignored, and an empty table gives an empty one.
     """
     known = stored(fingerprints(docs, shingle), "fingerprints")
-    first = known.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-    roots = components(near_links(first.select("fingerprint"), radius)).withColumnRenamed("node", "fingerprint")
-    linked = first.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    linked = rooted(known, F.col("doc_id"), radius)
     named = linked.groupBy("root").agg(F.min("first").alias("component_id"))
     classes = linked.join(named, "root").select("fingerprint", "component_id")
     return known.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def representatives(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
+    """(doc_id, text_hash) of one document of each group of near duplicates: the smallest id, then the least hash.
+
+    The hash, ``xxhash64`` of the text, tells apart different texts that share an id.
+    """
+    known = stored(fingerprints(docs, shingle, F.xxhash64("text").alias("text_hash")), "fingerprints")
+    groups = rooted(known, F.struct("doc_id", "text_hash"), radius)
+    return groups.groupBy("root").agg(F.min("first").alias("first")).select("first.*")

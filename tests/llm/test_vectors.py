@@ -51,3 +51,13 @@ def test_a_cut_inside_a_character_keeps_the_rest_of_the_text(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
     assert got == {0: "premier té", 1: "segundo o", 2: "third 😁 end"}
+
+
+def test_different_texts_that_share_an_id_both_stay(spark):
+    words, rng = [f"word{k}" for k in range(500)], random.Random(8)
+    a, b, c = (" ".join(rng.choices(words, k=60)) for _ in range(3))
+    # Texts a and b share id 1; id 2 repeats b and has a text of its own.
+    rows = [(1, a), (1, a), (1, b), (2, b), (2, c), (None, a)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(1, a), (1, b), (2, c), (None, a)], key=str)
