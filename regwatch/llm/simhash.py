@@ -87,8 +87,11 @@ def near_links(values: DataFrame, radius: int) -> DataFrame:
 
     Small buckets are compared directly. In larger ones no pairs are formed:
     two fingerprints are within two bits exactly when some value is within one
-    bit of both, and at most 65 fingerprints can share such a value.
+    bit of both, and at most 65 fingerprints can share such a value. They are
+    within one bit exactly when that value can be one of the two.
     """
+    if radius not in (0, 1, 2):
+        raise ValueError(f"radius must be 0, 1 or 2, not {radius}")
     keys = F.array(*[F.struct(F.lit(t).alias("t"), F.col("fingerprint").bitwiseAND(m).alias("key"))
                      for t, m in enumerate(masks(radius))])
     tables = values.select("fingerprint", F.inline(keys))
@@ -101,7 +104,10 @@ def near_links(values: DataFrame, radius: int) -> DataFrame:
     around = F.explode(F.array(*[F.col("fingerprint").bitwiseXOR(F.lit(f).cast("long")) for f in flips]))
     groups = (shared.where(F.col("n") > BUCKET).select("fingerprint").distinct().withColumn("between", around)
               .groupBy("between").agg(F.sort_array(F.collect_list("fingerprint")).alias("x")).where(F.size("x") > 1))
-    return found.unionByName(groups.select(F.explode("x").alias("a"), F.col("x")[0].alias("b")).where("a != b")).distinct()
+    hub = F.col("x")[0] if radius == 2 else F.when(F.array_contains("x", F.col("between")), F.col("between"))
+    linked = groups.select(F.explode("x").alias("a"), hub.alias("b")).where("a != b")
+    # Distinct values are never within zero bits.
+    return (found.unionByName(linked) if radius else found).distinct()
 
 
 def rooted(known: DataFrame, key: Column, radius: int) -> DataFrame:

@@ -155,22 +155,27 @@ def test_covering_masks_miss_no_close_pair():
             assert any(not m >> a & 1 and not m >> b & 1 for m in masks)
 
 
-@pytest.mark.parametrize("bucket", [500, 1])
-def test_near_fingerprints_are_linked(spark, monkeypatch, bucket):
+@pytest.mark.parametrize(("bucket", "radius"), [(500, 2), (1, 2), (500, 1), (1, 1), (1, 0)])
+def test_near_fingerprints_are_linked(spark, monkeypatch, bucket, radius):
     monkeypatch.setattr(simhash, "BUCKET", bucket)
     rng = random.Random(3)
     seeds = [rng.getrandbits(63) for _ in range(20)]
     values = sorted({s ^ sum(1 << b for b in rng.sample(range(63), rng.randint(0, 3))) for s in seeds for _ in range(8)})
     x = np.array(values)
-    near = np.bitwise_count(x[:, None] ^ x) <= 2
+    near = np.bitwise_count(x[:, None] ^ x) <= radius
     root, before = x.copy(), None
     while before is None or (root != before).any():
         before, root = root, np.where(near, root, 2**63 - 1).min(1)
-    links = simhash.near_links(spark.createDataFrame([(v,) for v in values], "fingerprint long"), 2)
+    links = simhash.near_links(spark.createDataFrame([(v,) for v in values], "fingerprint long"), radius)
     got = {r.node: r.root for r in simhash.components(links).collect()}
     assert [got.get(v, v) for v in values] == root.tolist()
 
 
+def test_a_radius_without_a_rule_is_refused(spark):
+    with pytest.raises(ValueError, match="radius"):
+        simhash.near_links(spark.createDataFrame([(1,)], "fingerprint long"), 3)
+
+
 def test_copies_share_a_group(docs, empty):
     groups = by_id(simhash.near_duplicates(docs).collect())
     assert groups[33].component_id == 9 and groups[9].component_id == 9 and groups[0].component_id == 0
