@@ -210,3 +210,8 @@ def test_scores_are_probabilities_and_counts_exact(spark, docs, empty):
     near, far, norm = model.tables()
     assert math.isclose(np.exp(near[3] + far[5] - norm[3, 5]).sum(), 1)
     assert language_model.score(empty, empty).count() == 0
+
+
+def test_the_language_model_keeps_its_size():
+    # Both change the score of every text, so they are no means to save time.
+    assert language_model.WIDTH >= 24 and language_model.NOISE >= 48
