@@ -155,7 +155,7 @@ def extract_with_rules(documents: DataFrame, text_col: str = "text",
 
 def readable_documents(accounts_documents: DataFrame, accounts_pdfs: DataFrame) -> DataFrame:
     """Per company, the text to read: the XHTML text, else the stored PDF's text."""
-    xhtml = accounts_documents.where(F.col("doc_text").isNotNull()).select(
+    xhtml = accounts_documents.where(F.col("doc_text") != "").select(
         "company_number", F.col("doc_text").alias("xhtml"), F.col("fetched_at").alias("xhtml_at"))
     pdf = accounts_pdfs.select("company_number", pdf_text(F.col("pdf_bytes")).alias("pdf"),
                                F.col("fetched_at").alias("pdf_at"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from regwatch import schemas
 from regwatch.functions.pdf import read_pdf
-from regwatch.operators import grounding, network, scoring
+from regwatch.operators import extraction, grounding, network, scoring
 from regwatch.plans import layers, refresh
 from regwatch.sources.store import Warehouse, read_or_empty
 from tests.helpers import rows
@@ -113,3 +113,11 @@ def test_pdf_without_text():
     whole = pdf(*PAGES)
     for data in (None, b"", b"<html>", pdf(), pdf(b"q /Im1 Do Q"), whole[:-20]):
         assert read_pdf(data) is None
+
+
+def test_an_empty_xhtml_text_does_not_hide_the_pdf(spark):
+    texts = spark.createDataFrame([("A", "", None), ("B", "xhtml", None)], "company_number string, doc_text string, fetched_at timestamp")
+    files = spark.createDataFrame([(x, bytearray(pdf(*PAGES)), None) for x in "AB"],
+                                  "company_number string, pdf_bytes binary, fetched_at timestamp")
+    read = {r.company_number: r.text for r in extraction.readable_documents(texts, files).collect()}
+    assert read == {"A": "First (one) £5 (in) Second last", "B": "xhtml"}
