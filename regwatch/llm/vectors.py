@@ -7,7 +7,8 @@ closer to one already chosen. The lists that a vector got in its shards are
 united, and each shard then searches the united graph from its medoid: greedily
 to the query's neighbourhood, then outwards through everything within range. A
 cosine in double precision decides on each link. An audit compares a sample with
-all vectors; if too few links were found, the search runs again with more overlap.
+all vectors; if too few links were found, the search runs again with more overlap,
+and fails if the largest overlap finds too few as well.
 """
 
 from __future__ import annotations
@@ -221,7 +222,10 @@ def links_of(vectors: DataFrame, total: int, overlap: int, threshold: float) ->
 
 
 def recall(vectors: DataFrame, found: DataFrame, threshold: float) -> float:
-    """The share of a bounded sample's links, counted against all vectors, that ``found`` (id, links) has."""
+    """The share of its links that ``found`` (id, links) has for a linked vector: the mean over a bounded sample.
+
+    Links are counted against all vectors. Every linked vector weighs the same, so a large group cannot hide others' misses.
+    """
     sample = vectors.orderBy(F.xxhash64("id", F.lit(1)), "id").limit(AUDITED).toArrow()
     ids = sample["id"].to_numpy()
     asked = vectors.sparkSession.sparkContext.broadcast((ids, matrix(sample["vector"])))
@@ -235,8 +239,8 @@ def recall(vectors: DataFrame, found: DataFrame, threshold: float) -> float:
 
     wanted = vectors.mapInArrow(counted, "id long, wanted long").groupBy("id").agg(F.sum("wanted").alias("wanted"))
     both = wanted.where("wanted > 0").join(found, "id", "left")
-    row = both.agg(F.sum("wanted"), F.sum(F.least("wanted", F.coalesce("links", F.lit(0))))).first()
-    return row[1] / row[0] if row[0] else 1.0
+    share = both.agg(F.avg(F.least("wanted", F.coalesce("links", F.lit(0))) / F.col("wanted"))).first()[0]
+    return 1.0 if share is None else share
 
 
 def near_copies(vectors: DataFrame, threshold: float = 0.95, column: str = "embedding") -> DataFrame:
@@ -263,8 +267,11 @@ def near_copies(vectors: DataFrame, threshold: float = 0.95, column: str = "embe
     while total:
         found = stored(links_of(distinct, total, overlap, threshold), "vector-links")
         links = found.groupBy("id").agg(F.sum("links").alias("links"))
-        if overlap >= 32 or recall(distinct, links, threshold) >= RECALL:
+        share = recall(distinct, links, threshold)
+        if share >= RECALL:
             break
+        if overlap >= 32:
+            raise RuntimeError(f"the search found only {share:.1%} of the sampled vectors' links")
         overlap *= 2
     else:
         return known.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),

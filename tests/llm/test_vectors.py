@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
 from regwatch.llm import vectors
@@ -61,3 +62,13 @@ def test_different_texts_that_share_an_id_both_stay(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
     assert sorted(kept, key=str) == sorted([(1, a), (1, b), (2, c), (None, a)], key=str)
+
+
+def test_the_audit_weighs_vectors_alike_and_covers_the_last_search(spark, monkeypatch):
+    rows = [(0, 1000, [1.0, 0.0, 0.0]), (1, 1000, [1.0, 0.1, 0.0]), (2, 1, [0.0, 0.0, 1.0]), (3, 1, [0.0, 0.1, 1.0])]
+    known = spark.createDataFrame(rows, "id long, copies long, vector array<double>")
+    found = spark.createDataFrame([(0, 1000), (1, 1000)], "id long, links long")
+    assert vectors.recall(known, found, 0.95) == 0.5
+    monkeypatch.setattr(vectors, "links_of", lambda *_: spark.createDataFrame([], "id long, links long, root long"))
+    with pytest.raises(RuntimeError, match="0.0%"):
+        vectors.near_copies(known.selectExpr("id vec_id", "vector embedding"))
