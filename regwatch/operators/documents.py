@@ -6,7 +6,7 @@ documents are never gathered beyond their own company.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regwatch import schemas
@@ -111,30 +111,32 @@ def accounts_documents(docs: DataFrame) -> DataFrame:
 
     ``xhtml`` when XHTML is offered and was fetched, else ``pdf_only`` when a
     PDF is offered, else NULL (failed metadata included, which is stored so it
-    is not retried).
+    is not retried). The latest successful XHTML fetch supplies the text and the
+    filing's date and type; without one the company's latest row supplies these.
     """
-    fetches = distinct_fetches(docs)
-    text = document_text(docs).select(
-        "company_number", F.struct("fetched_at", "text").alias("t"))
-    per_company = fetches.groupBy("company_number").agg(
-        F.max_by(F.struct("filing_date", "description"), "fetched_at").alias("filing"),
-        F.max_by("resources", F.when(F.col("meta_status") == 200, F.col("fetched_at"))).alias("resources"),
+    got_xhtml = (F.col("content_type") == XHTML) & (F.col("status") == 200)
+
+    def offered(mime: str) -> Column:
+        return F.coalesce(F.bool_or((F.col("meta_status") == 200) & F.map_contains_key("resources", mime)), F.lit(False))
+
+    # The text is read where the document lies: it is smaller than the markup, which is not shuffled.
+    read = docs.withColumn("doc_text", F.when(got_xhtml, xhtml_text(F.col("content"))))
+    per_company = read.groupBy("company_number").agg(
+        F.max_by(F.struct("filing_date", "description"), "fetched_at").alias("latest"),
+        F.max_by(F.struct("filing_date", "description", "doc_text"), F.when(got_xhtml, F.col("fetched_at"))).alias("xhtml"),
+        offered(XHTML).alias("offers_xhtml"), offered(PDF).alias("offers_pdf"),
         F.max("fetched_at").alias("fetched_at"),
-        F.bool_or((F.col("content_type") == XHTML) & (F.col("status") == 200)).alias("xhtml_fetched"),
     )
-    latest_text = text.groupBy("company_number").agg(F.max_by("t.text", "t.fetched_at").alias("doc_text"))
-    df = per_company.join(latest_text, "company_number", "left")
-    offers_xhtml = F.coalesce(F.map_contains_key("resources", XHTML), F.lit(False))
-    offers_pdf = F.coalesce(F.map_contains_key("resources", PDF), F.lit(False))
-    doc_format = (F.when(offers_xhtml & F.coalesce(F.col("xhtml_fetched"), F.lit(False)), F.lit("xhtml"))
-                  .when(offers_pdf, F.lit("pdf_only")))
-    return df.select(
+    use_xhtml = F.col("offers_xhtml") & F.col("xhtml").isNotNull()
+    filing = F.when(use_xhtml, F.struct("xhtml.filing_date", "xhtml.description")).otherwise(F.col("latest"))
+    text = F.when(use_xhtml, F.col("xhtml.doc_text"))
+    return per_company.select(
         "company_number",
-        F.col("filing.filing_date").alias("filing_date"),
-        F.col("filing.description").alias("accounts_type"),
-        doc_format.alias("doc_format"),
-        F.when(doc_format == "xhtml", F.col("doc_text")).alias("doc_text"),
-        F.coalesce(F.when(doc_format == "xhtml", F.length("doc_text")), F.lit(0)).alias("char_count"),
+        filing.filing_date.alias("filing_date"),
+        filing.description.alias("accounts_type"),
+        F.when(use_xhtml, F.lit("xhtml")).when(F.col("offers_pdf"), F.lit("pdf_only")).alias("doc_format"),
+        text.alias("doc_text"),
+        F.coalesce(F.length(text), F.lit(0)).alias("char_count"),
         "fetched_at",
     )
 

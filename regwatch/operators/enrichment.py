@@ -69,8 +69,8 @@ def _walk(sorted_pages: Column) -> Column:
     """Follow an officer's pages from start 0, each next start = start + items.
 
     Walking stops at a page that is not found, has no items, is missing, or
-    once the first page's total has been reached. A walked page that is
-    neither found nor not-found (a rate limit or an error) spoils the history.
+    once the first page's total has been reached. A walked page that is not
+    settled (a rate limit, an error, or no JSON object) spoils the history.
     """
     init = F.struct(
         F.lit(0).alias("expected"),
@@ -91,7 +91,7 @@ def _walk(sorted_pages: Column) -> Column:
         walked = F.struct(
             (p.start_index + items).alias("expected"),
             stop_after.alias("stop"),
-            (acc.spoilt | ~p.status.isin(*SETTLED_STATUSES)).alias("spoilt"),
+            (acc.spoilt | ~p.settled).alias("spoilt"),
             fetched.alias("fetched"),
             total.alias("total"),
             F.array_append(acc.walked, p.start_index).alias("walked"),
@@ -114,20 +114,24 @@ def _walk(sorted_pages: Column) -> Column:
 def page_contents(pages: DataFrame) -> DataFrame:
     """The latest attempt of each page, parsed once: its items, item count and total.
 
-    Items count only on a found page; any other answer walks no items.
+    Items count only on a found page; any other answer walks no items. A page is
+    settled when it was not found, or was found and holds a JSON object.
     """
     doc = F.try_parse_json("body")
+    # Valid JSON text that opens with a brace is an object.
+    is_object = doc.isNotNull() & F.ltrim(F.col("body"), F.lit(" \t\r\n")).startswith("{")
     found = F.col("status") == 200
     # A page without an officer or a start is never walked; dropping it here
     # keeps the walk's and the pages' plans equal, so their shuffle is shared.
     keyed = pages.where(F.col("officer_id").isNotNull() & F.col("start_index").isNotNull())
     parsed = latest_pages(keyed).select(
-        "officer_id", "start_index", "status", "fetched_at", "officer_name", doc.alias("doc"),
+        "officer_id", "start_index", "status", "fetched_at", "officer_name", doc.alias("doc"), is_object.alias("is_object"),
     ).select(
         "*",
         F.when(found, F.try_variant_get("doc", "$.items", "array<variant>")).alias("items"),
         F.try_variant_get("doc", "$.total_results", "int").alias("total_results"),
-    )
+        F.coalesce((F.col("status") == 404) | (found & F.col("is_object")), F.lit(False)).alias("settled"),
+    ).drop("is_object")
     return parsed.withColumn("n_items", F.coalesce(F.size("items"), F.lit(0)))
 
 
@@ -138,7 +142,7 @@ def page_walks(contents: DataFrame) -> DataFrame:
     an officer with many pages groups a few numbers per page, not the pages.
     Officers whose walk is empty or spoilt get no row.
     """
-    meta = F.struct("start_index", "status", "n_items", "total_results")
+    meta = F.struct("start_index", "status", "settled", "n_items", "total_results")
     first = F.when(F.col("start_index") == 0, F.struct("officer_name", "status"))
     per_officer = contents.groupBy("officer_id").agg(
         F.array_sort(F.collect_list(meta),

@@ -28,6 +28,8 @@ EVIDENCE_COLUMNS = {
     "related_party": "related_party_ev",
 }
 UNKNOWN_KIND = "unknown"
+# Put between two texts of one company; it ends a sentence.
+TEXT_BREAK = ".\n"
 # Leading and trailing white space, an opening fence line and a closing fence.
 SURROUNDING_SPACE = r"^\s+|\s+$"
 OPENING_FENCE = r"^```[^\n]*(\n|$)"
@@ -154,18 +156,19 @@ def extract_with_rules(documents: DataFrame, text_col: str = "text",
 
 
 def readable_documents(accounts_documents: DataFrame, accounts_pdfs: DataFrame) -> DataFrame:
-    """Per company, the text to read: the XHTML text, else the stored PDF's text."""
+    """Per company, all there is to read: its XHTML text and its stored PDF's text."""
     xhtml = accounts_documents.where(F.col("doc_text") != "").select(
         "company_number", F.col("doc_text").alias("xhtml"), F.col("fetched_at").alias("xhtml_at"))
     pdf = accounts_pdfs.select("company_number", pdf_text(F.col("pdf_bytes")).alias("pdf"),
                                F.col("fetched_at").alias("pdf_at"))
     df = xhtml.join(pdf, "company_number", "full")
-    text = F.nullif(F.coalesce("xhtml", "pdf"), F.lit(""))
+    # The break between the texts keeps a sentence from running across them.
+    text = F.nullif(F.concat_ws(TEXT_BREAK, "xhtml", F.nullif("pdf", F.lit(""))), F.lit(""))
     # A generator rather than a filter keeps the PDF text from being computed twice.
     return df.select(
         "company_number",
         F.explode(F.array_compact(F.array(text))).alias("text"),
-        F.when(F.col("xhtml").isNotNull(), F.col("xhtml_at")).otherwise(F.col("pdf_at")).alias("fetched_at"),
+        F.greatest("xhtml_at", "pdf_at").alias("fetched_at"),
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regwatch.functions.text import STRIP, WHITE_SPACE
-from regwatch.operators.silver import active_human_officers
+from regwatch.operators.silver import active_human_officers, human_officers
 
 # Linked-company statuses that mean a failure. Dissolution is context, not risk.
 INSOLVENT_STATUSES = (
@@ -129,3 +129,35 @@ def split_identities(officers: DataFrame, appointments: DataFrame) -> DataFrame:
     classed = df.fillna(0, [*counts, "worst_single"]).withColumn("classification", classify(F.col("insolvent_companies")))
     return classed.select("person_name", "dob_month", "dob_year", "officer_ids", *counts, "classification",
                           (class_level(F.col("classification")) > F.col("worst_single")).alias("raised"))
+
+
+def insolvency_officers(filings: DataFrame, officers: DataFrame, histories: DataFrame,
+                        appointments: DataFrame, days: int = 365) -> DataFrame:
+    """Who was in office when a company became insolvent, or had left within ``days`` before.
+
+    The company's first dated insolvency filing is the day that counts.
+    ``histories`` names the officers with a stored history (officer_id).
+    ``current_companies`` lists the other companies, not dissolved, at which an
+    officer is in office now: NULL where no history is stored.
+    """
+    became = (filings.where(F.col("filing_category") == "insolvency").groupBy("company_number")
+              .agg(F.min("filing_date").alias("insolvency_date")).where(F.col("insolvency_date").isNotNull()))
+    day = F.col("insolvency_date")
+    # Days from leaving to insolvency; whoever stayed on, or left later, counts as zero.
+    gap = F.greatest(F.datediff(day, F.coalesce("resigned_on", "insolvency_date")), F.lit(0))
+    people = human_officers(officers).where(F.col("officer_id").isNotNull())
+    present = (people.join(became, "company_number")
+               .where(F.coalesce(F.col("appointed_effective") <= day, F.lit(True)) & (gap <= days))
+               .groupBy("company_number", "officer_id")
+               .agg(F.max("officer_name").alias("officer_name"), F.any_value("insolvency_date").alias("insolvency_date"),
+                    F.min(gap).alias("days_before")))
+    current = F.col("resigned_on").isNull() & F.coalesce(F.col("linked_company_status") != DISSOLVED_STATUS, F.lit(True))
+    # An officer without a row here has no history; one without a current company has an empty list.
+    now = (appointments.where(current & F.col("linked_company_number").isNotNull())
+           .join(present.select("officer_id"), "officer_id", "left_semi")
+           .groupBy("officer_id").agg(F.array_sort(F.collect_set("linked_company_number")).alias("companies")))
+    stored = histories.select("officer_id", F.lit(True).alias("stored")).distinct()
+    listed = F.array_remove(F.coalesce("companies", F.array().cast("array<string>")), F.col("company_number"))
+    return (present.join(stored, "officer_id", "left").join(now, "officer_id", "left")
+            .select("company_number", "officer_id", "officer_name", "insolvency_date", "days_before",
+                    F.when(F.col("stored"), listed).alias("current_companies")))

@@ -1,5 +1,5 @@
 """Quality and evaluation jobs: sampling bias, coverage, extraction accuracy,
-model cost, key checks and result comparison.
+model cost, key checks and comparison of two readings.
 
 Each aggregates first and reshapes the few resulting rows afterwards.
 """
@@ -165,8 +165,8 @@ def key_violations(keyed: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def compare_results(pairs: dict[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
-    """Compare generated results with reference results as sets.
+def compare_sets(pairs: dict[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
+    """Compare pairs of results as sets.
 
     A pair matches when both sides hold the same distinct rows, whatever the
     order or repetition. Both sides are tagged and grouped by every column in

@@ -46,6 +46,7 @@ FLAG_PATTERNS = {
         ],
         "exclude": [
             r"(?i)\b(no|not|without)\b[^,]{0,40}\bmaterial uncertaint",
+            r"(?i)\bmaterial uncertaint.*\b(not|no longer|never)\b.{0,20}\b(exist|arise|identif|remain|present|appl)",
         ],
     },
     "auditor_resignation": {
@@ -55,6 +56,8 @@ FLAG_PATTERNS = {
         "exclude": [
             r"(?i)reappoint",
             r"(?i)\b(no|not|never|neither)\b.*\b(resigned|resignation|removed|removal)\b",
+            # Asked or weighed, not done.
+            r"(?i)\b(whether|should|could|would|may|might)\b[^,;]{0,60}\b(resign|remove|be removed|removal of)\b",
         ],
     },
     "related_party": {
@@ -66,6 +69,10 @@ FLAG_PATTERNS = {
         ],
         "exclude": [
             r"(?i)\bno (related party )?transactions\b",
+            r"(?i)\b(no|nor|neither|none of the)\b[^,;]{0,60}\b(paid|rent|loans?|advanced|purchased|sold|lease[sd]?|services"
+            r"|fees|owed|amounts?|balances?)\b",
+            r"(?i)\b(was|were|is|are|has|have|had|did|do) (not|never)\b[^,;]{0,40}\b(pay|paid|receive\w*|loan\w*|advanced?"
+            r"|purchased?|sell|sold|leased?|owed?|made)\b",
             r"(?i)\bexemption\b",
             r"(?i)group undertakings|wholly owned|fellow subsidiar|parent company",
         ],

@@ -3,7 +3,8 @@
 Each file in ``plans/sql`` is one named SELECT over the landing tables or
 over other named SELECTs. Its first lines may declare ``-- needs: a, b`` (the
 SELECTs it reads) and ``-- query`` (it states a query's whole result). A
-query's statement is the file with its needs as common table expressions.
+query's statement is the file with its needs as common table expressions. A
+need without a file is a table that the caller provides beside the landing tables.
 """
 
 from __future__ import annotations
@@ -41,7 +42,8 @@ def statement(name: str, fragments: dict | None = None) -> str:
         if n in path:
             raise ValueError(f"cycle through {n}")
         for dep in fragments[n][0]:
-            visit(dep, path + (n,))
+            if dep in fragments:
+                visit(dep, path + (n,))
         order.append(n)
 
     visit(name)
@@ -52,6 +54,14 @@ def statement(name: str, fragments: dict | None = None) -> str:
     return "WITH RECURSIVE " + ",\n".join(ctes) + "\n" + body
 
 
+def provided_tables(name: str, fragments: dict | None = None) -> set[str]:
+    """Tables other than the landing tables that the statement of ``name`` reads."""
+    fragments = fragments or _fragments()
+    if name not in fragments:
+        return {name}
+    return set().union(*[provided_tables(need, fragments) for need in fragments[name][0]])
+
+
 def reference_sql() -> dict[str, str]:
     """Statements for every fragment marked as a query, keyed by query name."""
     fragments = _fragments()

@@ -7,9 +7,9 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from regwatch.functions.pdf import read_pdf
-from regwatch.operators import documents, extraction, grounding, worklists
+from regwatch.operators import documents, extraction, grounding, statements, worklists
 from regwatch.operators.rubric import rubric_reply
-from regwatch.plans.common import pipeline
+from regwatch.plans.common import open_warehouse, pipeline
 from regwatch.sources.raw import RawTables
 
 RULES_MODEL = "rules-v1"
@@ -95,6 +95,19 @@ def document_text_pdf(spark: SparkSession, root: str) -> DataFrame:
         raw.accounts_archive.select("company_number", "filing_date", "content")))
 
 
+def new_statements(spark: SparkSession, root: str) -> DataFrame:
+    """What the latest accounts say that earlier ones did not, with how many companies say it."""
+    raw = RawTables(spark, root)
+    fetched = raw.document_responses
+    columns = ["company_number", "text"]
+    latest = documents.document_text(fetched).select(columns).unionByName(
+        documents.document_text_pdf(documents.fetched_pdfs(fetched)).select(columns))
+    # Written once: two steps read the latest statements' texts, and PDFs are slow to read.
+    warehouse = open_warehouse(spark, "new-statements")
+    earlier = documents.document_text_pdf(raw.accounts_archive).select(columns)
+    return statements.new_statements(warehouse.write("latest_texts", latest), warehouse.write("earlier_texts", earlier))
+
+
 def evidence_grounding(spark: SparkSession, root: str, most_invented: float = 0.05) -> DataFrame:
     """Check the model's quotes against the accounts; store the share that stands in none of them."""
     p = pipeline(spark, root, "evidence-grounding")

@@ -1,11 +1,11 @@
-"""Evaluation jobs: sampling bias, extraction coverage and accuracy, cost, keys."""
+"""Evaluation jobs: sampling bias, accuracy of extraction and of generated queries, cost, keys."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regwatch.operators import extraction, quality, worklists
+from regwatch.operators import answers, extraction, quality, worklists
 from regwatch.plans.common import pipeline
 from regwatch.sources.raw import RawTables
 
@@ -45,13 +45,19 @@ def key_violations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def compare_results(spark: SparkSession, root: str) -> DataFrame:
+    """How often generated queries return what their reference queries return, against the release gate."""
+    raw = RawTables(spark, root)
+    return answers.judge_answers(raw.sql_runs, raw.sql_result_rows)
+
+
+def reader_agreement(spark: SparkSession, root: str) -> DataFrame:
     """How often the offline rules reader agrees with the model, judged as sets.
 
     For each flag and for the accounts kind, the companies the model reports
     (the reference) are compared with those the rules reader reports over the
     same companies' stored documents (the generated result).
     """
-    p = pipeline(spark, root, "compare-results", store=("ai_extracted_flags",))
+    p = pipeline(spark, root, "reader-agreement", store=("ai_extracted_flags",))
     docs = extraction.readable_documents(p.accounts_documents, p.accounts_pdfs)
     # Written once: every pair below reads the same reading of the documents.
     rules = p.warehouse.write("rules_flags", extraction.extract_with_rules(docs))
@@ -65,7 +71,7 @@ def compare_results(spark: SparkSession, root: str) -> DataFrame:
                        model.where(F.col(flag)).select("company_number"))
     pairs["accounts_kind"] = (rules.select("company_number", "accounts_kind"),
                               model.select("company_number", "accounts_kind"))
-    return quality.compare_results(pairs)
+    return quality.compare_sets(pairs)
 
 
 def source_agreement(spark: SparkSession, root: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regwatch import AS_OF
-from regwatch.operators import network, quality, scoring
+from regwatch.operators import combinations, groups, network, quality, scoring, successors
 from regwatch.plans.common import pipeline
 
 SILVER_TABLES = ("company_enrichment", "silver_companies", "silver_company_live",
@@ -60,6 +60,30 @@ def split_identities(spark: SparkSession, root: str) -> DataFrame:
     return network.split_identities(network.identified_officers(p.walked_pages), p.officer_appointments)
 
 
+def insolvency_officers(spark: SparkSession, root: str) -> DataFrame:
+    """Who was in office when a company became insolvent, and what these people run today."""
+    p = pipeline(spark, root, "insolvency-officers", store=("company_enrichment",))
+    return network.insolvency_officers(p.filings, p.officers, p.walked_pages, p.officer_appointments)
+
+
+def company_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of companies that the same people run, with their insolvent members."""
+    p = pipeline(spark, root, "company-groups", store=("silver_officer_appointments",))
+    return groups.company_groups(p.officer_appointments, p.directors, p.warehouse)
+
+
+def phoenix_companies(spark: SparkSession, root: str) -> DataFrame:
+    """Younger companies with nearly the name and an officer of an insolvent one."""
+    p = pipeline(spark, root, "phoenix-companies", store=("silver_officer_appointments",))
+    return successors.successors(p.officer_appointments, p.companies, successors.company_names(p.register))
+
+
+def flag_combinations(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """Which flags fire together, to see where the score counts one problem twice."""
+    p = pipeline(spark, root, "flag-combinations", store=("company_enrichment",), as_of=as_of)
+    return combinations.flag_combinations(p.fact)
+
+
 def flag_evidence(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """Case file: what decided each flag that fires, and when that was known."""
     p = pipeline(spark, root, "flag-evidence", as_of=as_of, store=(

@@ -16,6 +16,8 @@ RAW_TABLES = {
     "accounts_archive": "an accounts PDF received outside the fetcher",
     "model_replies": "a model request to read a company's accounts",
     "model_calls": "a logged model call with its token counts",
+    "sql_runs": "a run of a generated query that answers a question",
+    "sql_result_rows": "a row that a generated query or its reference query returned",
     "extraction_labels": "a hand label of a read company's accounts",
 }
 

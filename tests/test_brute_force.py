@@ -60,6 +60,13 @@ def test_document_text_matches_an_html_parser(spark, data_dir, folder):
         assert got[key] == (text, len(text)), key
 
 
+def read_json(text: str | None):
+    try:
+        return json.loads(text or "")
+    except ValueError:
+        return None
+
+
 def walk(pages: dict[int, dict]):
     """The stored history of one officer's latest pages, or None when it is not stored."""
     if 0 not in pages:
@@ -70,7 +77,9 @@ def walk(pages: dict[int, dict]):
         walked.append(page)
         if page["status"] not in (200, 404):
             return None
-        body = json.loads(page["body"]) if page["status"] == 200 and page["body"] else None
+        body = read_json(page["body"]) if page["status"] == 200 else None
+        if page["status"] == 200 and not isinstance(body, dict):
+            return None
         if start == 0:
             total = body.get("total_results") if isinstance(body, dict) else None
         items = body.get("items") if isinstance(body, dict) else None
@@ -85,13 +94,9 @@ def walk(pages: dict[int, dict]):
     fetched_at = max(p["fetched_at"] for p in walked).replace(tzinfo=None)
     if first["status"] == 404:
         return first["officer_name"], None, None, True, fetched_at
-    doc = json.loads(first["body"]) if first["body"] else None
-    if isinstance(doc, dict):
-        bodies = [json.loads(p["body"]) for p in walked if p["status"] == 200 and p["body"]]
-        doc["items"] = [i for b in bodies if isinstance(b.get("items"), list) for i in b["items"]]
-    else:
-        # A found first page without a JSON object has nothing to hold the items.
-        doc = None
+    doc = json.loads(first["body"])
+    bodies = [json.loads(p["body"]) for p in walked if p["status"] == 200]
+    doc["items"] = [i for b in bodies if isinstance(b.get("items"), list) for i in b["items"]]
     return first["officer_name"], doc, total, total is None or fetched >= total, fetched_at
 
 
@@ -138,6 +143,9 @@ def generated_pages(seed: int = 7, officers: int = 150) -> list[dict]:
             if not long and rng.random() < 0.05:
                 body["items"] = "not a list"
             text = json.dumps(body) if status == 200 else rng.choice([None, json.dumps({"error": "x"})])
+            if status == 200 and not long and rng.random() < 0.05:
+                # Found, but without a JSON object.
+                text = rng.choice([None, "", "null", "[1, 2]", text[:-1], "<html></html>"])
             at = base + timedelta(minutes=rng.randint(0, 10_000))
             rows.append({"officer_id": officer, "officer_name": f"N{o}-{k}", "start_index": start,
                          "status": status, "body": text, "fetched_at": at})

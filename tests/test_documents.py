@@ -144,6 +144,15 @@ def test_rubric_sentences():
         "There were no related party transactions.": ("related_party", False),
         "The company's related party is its director, X; there were no transactions with the director.":
             ("related_party", False),
+        "A material uncertainty related to going concern does not exist.": ("going_concern", False),
+        "A material uncertainty exists that casts doubt on the going concern, which the board did not foresee.":
+            ("going_concern", True),
+        "The audit committee considered whether the auditor should be removed and decided against it.":
+            ("auditor_resignation", False),
+        "The auditor resigned and was not replaced.": ("auditor_resignation", True),
+        "No fees were paid to any director.": ("related_party", False),
+        "The directors were not paid any fees.": ("related_party", False),
+        "Rent of 900 was paid to a director, and no interest is due.": ("related_party", True),
     }
     for sentence, (flag, expected) in cases.items():
         assert read_text(sentence)[flag]["present"] is expected, sentence

@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 
 import duckdb
+import pyarrow as pa
 import pytest
 
-from regwatch.oracle import reference_sql
+from regwatch.oracle import provided_tables, reference_sql, statement
 from regwatch.plans import accounts, calibration, evaluation, ingest, layers, reporting
 from regwatch.sources.raw import RAW_TABLES
 from tests.helpers import duck_rows, rows
@@ -22,7 +23,6 @@ JOBS = {
     "dim_officer": layers.dim_officer,
     "drop_stale": ingest.drop_stale,
     "dim_sic": layers.dim_sic,
-    "director_network_risk": layers.director_network_risk,
     "director_portfolio": reporting.director_portfolio,
     "director_risk_masked": reporting.director_risk_masked,
     "director_variants": calibration.director_variants,
@@ -77,8 +77,34 @@ SQL = reference_sql()
 FOLDERS = ["sf0.001", "odd"]
 
 
+INSOLVENT = {"liquidation", "receivership", "administration", "insolvency-proceedings", "voluntary-arrangement"}
+
+
 def test_every_statement_has_a_job():
     assert set(SQL) == set(JOBS)
+    assert {t for name in SQL for t in provided_tables(name)} == {"director_network_risk"}
+
+
+def director_records(appointments: list[tuple]) -> pa.Table:
+    """Each officer's companies counted one by one from rows (officer, name, company, status)."""
+    people: dict[str, dict] = {}
+    for officer, name, company, status in appointments:
+        p = people.setdefault(officer, {"names": set(), "linked": set(), "insolvent": set(), "dissolved": set()})
+        p["names"].add(name)
+        if company is not None:
+            p["linked"].add(company)
+            if status in INSOLVENT:
+                p["insolvent"].add(company)
+            if status == "dissolved":
+                p["dissolved"].add(company)
+    found = []
+    for officer, p in people.items():
+        n = len(p["insolvent"])
+        found.append({
+            "officer_id": officer, "officer_name": max((x for x in p["names"] if x is not None), default=None),
+            "total_companies": len(p["linked"]), "insolvent_companies": n, "dissolved_companies": len(p["dissolved"]),
+            "classification": "network_risk_high" if n >= 10 else "network_risk_medium" if n >= 5 else "none"})
+    return pa.Table.from_pylist(found)
 
 
 @pytest.fixture(scope="module")
@@ -90,6 +116,10 @@ def duck(data_dir):
         con.execute("SET TimeZone='UTC'")
         for t in RAW_TABLES:
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{root}/{t}.parquet'")
+        edges = con.sql("SELECT officer_id, officer_name, linked_company_number, linked_company_status FROM "
+                        f"({statement('silver_officer_appointments')})").fetchall()
+        records = director_records(edges)
+        con.execute("CREATE TABLE director_network_risk AS SELECT * FROM records")
         cons[folder] = (root, con)
     return cons
 
@@ -104,3 +134,12 @@ def test_matches_reference(spark, duck, folder, name):
     rel = con.sql(SQL[name])
     assert got.columns == rel.columns
     assert rows(got) == duck_rows(rel)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_director_records_match_a_plain_count(spark, duck, folder):
+    root, con = duck[folder]
+    got = layers.director_network_risk(spark, root)
+    want = con.table("director_network_risk")
+    assert got.columns == want.columns
+    assert rows(got) == duck_rows(want)

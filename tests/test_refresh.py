@@ -120,4 +120,4 @@ def test_an_empty_xhtml_text_does_not_hide_the_pdf(spark):
     files = spark.createDataFrame([(x, bytearray(pdf(*PAGES)), None) for x in "AB"],
                                   "company_number string, pdf_bytes binary, fetched_at timestamp")
     read = {r.company_number: r.text for r in extraction.readable_documents(texts, files).collect()}
-    assert read == {"A": "First (one) £5 (in) Second last", "B": "xhtml"}
+    assert read == {"A": "First (one) £5 (in) Second last", "B": "xhtml.\nFirst (one) £5 (in) Second last"}

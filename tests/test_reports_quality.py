@@ -85,11 +85,11 @@ def test_p95_uses_the_index_rule(spark):
     assert out["q"].mean_gbp == 10.5 and out["all"].n == 20
 
 
-def test_compare_results_ignores_order_and_duplicates(spark):
+def test_compare_sets_ignores_order_and_duplicates(spark):
     a = spark.createDataFrame([(1, "x"), (2, "y")], "k int, v string")
     b = spark.createDataFrame([(2, "y"), (1, "x"), (1, "x")], "k int, v string")
     c = spark.createDataFrame([(1, "x")], "k int, v string")
-    out = {r.pair: r for r in quality.compare_results({"same": (a, b), "short": (c, a)}).collect()}
+    out = {r.pair: r for r in quality.compare_sets({"same": (a, b), "short": (c, a)}).collect()}
     assert out["same"].match and not out["short"].match and out["short"].missing == 1
     assert out["accuracy"].accuracy == 0.5 and out["accuracy"].match is False
 
