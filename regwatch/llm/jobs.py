@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regwatch.llm import byte_pairs, language_model, languages, packing, passages, quality, sharding, simhash, token_files, vectors
+from regwatch.llm import byte_pairs, language_model, languages, lines, packing, passages, quality, sharding, simhash, token_files, vectors
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -85,3 +85,9 @@ def text_scores(spark: SparkSession, root: str) -> DataFrame:
 def vector_groups(spark: SparkSession, root: str) -> DataFrame:
     """How many near copies each embedding has, and the group that they form."""
     return vectors.near_copies(spark.read.parquet(f"{root}/embeddings.parquet"), threshold=0.95)
+
+
+def common_line_removal(spark: SparkSession, root: str) -> DataFrame:
+    """What remains of each document without the lines that ten or more documents hold."""
+    kept = lines.drop_common_lines(documents(spark, root).select("doc_id", "text"), documents=10)
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
