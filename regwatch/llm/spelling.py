@@ -16,7 +16,6 @@ search goes on.
 from __future__ import annotations
 
 import math
-import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
@@ -27,8 +26,8 @@ from pyspark.sql import functions as F
 
 from regwatch.llm.storage import stored
 
-#: A to Z and the letters from U+00C0 to U+00FF, as UTF-8.
-RUN = re.compile(rb"(?:[A-Za-z]|\xc3[\x80-\xbf])+")
+#: Latin-1 with A to Z in lower case and all that is no letter as a space. Letters are A to Z and U+00C0 to U+00FF.
+LETTERS = bytes(b if chr(b).islower() and b < 128 or b >= 0xC0 else b + 32 if 65 <= b <= 90 else 32 for b in range(256))
 #: Letter groups, one level of the trie each. Frequent letters have one of their own; all other characters share the last.
 GROUPS = ("e", "n", "i", "a", "t", "r", "s", "o", "h", "l", "u", "d", "c", "gm", "bpf", "wvkz", "yjqx", "")
 #: Distinct words that a task counts before it hands them on.
@@ -41,22 +40,24 @@ for _level, _letters in enumerate(GROUPS):
     LETTER_GROUP[[ord(letter) for letter in _letters]] = _level
 
 
+def words_of(text: str) -> bytes:
+    """The text with one byte for each code point, in which spaces stand between the words."""
+    return text.encode("latin-1", "replace").translate(LETTERS)
+
+
 def counted(batches: Iterable[pa.RecordBatch], shortest: int) -> Iterator[pa.RecordBatch]:
     """(word, n): the words of ``shortest`` code points or more, counted over many texts before they are handed on."""
     counts: Counter[bytes] = Counter()
 
     def handed_on() -> pa.RecordBatch:
-        # Every character past ASCII takes two bytes here, the first of them 0xC3.
-        held = {word: n for word, n in counts.items() if len(word) - word.count(b"\xc3") >= shortest}
+        held = {word.decode("latin-1"): n for word, n in counts.items() if len(word) >= shortest}
         counts.clear()
-        return pa.record_batch([pa.array(held, pa.binary()).cast(pa.string()), pa.array(held.values(), pa.int64())],
-                               names=["word", "n"])
+        return pa.record_batch([pa.array(held, pa.string()), pa.array(held.values(), pa.int64())], names=["word", "n"])
 
     for batch in batches:
         for text in batch.column(0):
             if text.is_valid:
-                # Lower-casing bytes changes A to Z only.
-                counts.update(RUN.findall(text.as_buffer().to_pybytes().lower()))
+                counts.update(words_of(text.as_py()).split())
                 if len(counts) > COUNTED:
                     yield handed_on()
     yield handed_on()
@@ -109,7 +110,8 @@ class Trie:
     def near(self, others: Letters) -> tuple[np.ndarray, np.ndarray]:
         """(other, own): all pairs of words that differ by exactly one letter."""
         found = [(np.empty(0, np.int64), np.empty(0, np.int64))]
-        everyone = np.arange(len(others.words))
+        # In the order of their counts, words follow each other through the trie.
+        everyone = np.lexsort(others.counts.T[::-1])
         for sought, leaf in self.leaves(everyone, others.counts, np.zeros(len(everyone), np.int64)):
             first = np.where(leaf > 0, self.ends[leaf - 1], 0)
             held = self.ends[leaf] - first
