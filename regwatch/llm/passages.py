@@ -28,7 +28,9 @@ from regwatch.llm.storage import stored
 from regwatch.session import run_dir
 
 U64 = np.uint64
-ODD = (U64(0x9E3779B97F4A7C15), U64(0xD6E8FEB86659FD93))
+ODD = (U64(0x9E3779B97F4A7C15), U64(0xD6E8FEB86659FD93), U64(0xBF58476D1CE4E5B9))
+#: More buckets than this would near Spark's limit; a larger corpus gets larger ones.
+MOST_BUCKETS = 50_000
 #: Bytes of text in a block of documents, and passages whose ranks are computed at a time.
 BLOCK, SLAB = 4 << 20, 1 << 18
 #: Low bits of a rank that hold the position when the least rank is sought.
@@ -39,16 +41,22 @@ RUNS = "anchor long, stretch long, block long, at int, n int"
 
 def pair(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The rank of a string from the ranks of its two halves, which may overlap."""
-    x = (a * ODD[0] + b) * ODD[1]
-    return x ^ x >> U64(31)
+    return mixed(a * ODD[0] + b)
 
 
-def ranks(body: np.ndarray, length: int) -> np.ndarray:
-    """The rank of the string of ``length`` bytes (8 at least) at each position."""
+def mixed(x: np.ndarray) -> np.ndarray:
+    """Each number spread over all bits of another; different numbers stay different."""
+    x = (x ^ x >> U64(32)) * ODD[1]
+    return x ^ x >> U64(29)
+
+
+def ranks(body: np.ndarray, length: int, kind: int = 0) -> np.ndarray:
+    """The rank of the string of ``length`` bytes (8 at least) at each position; each ``kind`` ranks anew."""
     x = body.astype(U64)
     for size in (1, 2, 4):
         x = x[:-size] | x[size:] << U64(8 * size)
-    size = 8
+    # Mixed twice, so that eight letters which differ in one leave no pattern for the longer ranks to cancel.
+    x, size = mixed(mixed(x + U64(kind)) * ODD[2]), 8
     while 2 * size <= length:
         x, size = pair(x[:-size], x[size:]), 2 * size
     return pair(x[:size - length], x[length - size:]) if size < length else x
@@ -87,6 +95,9 @@ def runs(body: np.ndarray, wanted: np.ndarray, length: int, passage: int) -> tup
     first = at[new]
     count = np.diff(np.append(np.flatnonzero(new), len(at)))
     anchor = known[(PLACE - (own[new] & PLACE)).astype(np.int64)]
+    if length == passage:
+        # Each passage stands alone. A second rank confirms the first.
+        return anchor, ranks(body, length, 1)[first], first, count
     ends = [ranks_at(known, length, x, passage) for x in (first, first + count - 1)]
     return anchor, pair(pair(*ends), count.astype(U64)), first, count
 
@@ -161,11 +172,13 @@ def judged(rows: DataFrame, last: bool) -> DataFrame:
     A run leaves if no other has its anchor. If the stretch repeats as a whole,
     one of its copies stays open for those that share only a part of it.
     """
+    if last:
+        twice = stored(rows.groupBy("anchor", "stretch").agg(F.count("*").alias("c")).where("c > 1").drop("c"), "anchors")
+        return rows.join(twice, ["anchor", "stretch"]).select(
+            "block", "at", "n", F.lit(True).alias("repeated"), F.lit(False).alias("open"))
     shared = stored(rows.groupBy("anchor").agg(F.count("*").alias("c"), (F.min("stretch") != F.max("stretch")).alias("mixed"))
                     .where("c > 1").drop("c"), "anchors")
     alive = rows.join(shared, "anchor")
-    if last:
-        return alive.select("block", "at", "n", F.lit(True).alias("repeated"), F.lit(False).alias("open"))
     alive = stored(alive, "stretches")
     mixed = alive.where("mixed")
     # Stored, so that the join can split the rows of a very common stretch.
@@ -223,11 +236,11 @@ def remove_repeats(docs: DataFrame, passage: int = 200, characters: bool = False
     gives an empty one. With ``characters``, a character that a cut would split
     goes as a whole, so that ``kept`` is valid UTF-8.
 
-    Two different strings get the same rank with a chance of about 2^-64.
+    No passage is taken for another unless two ranks of 64 bits agree on it.
     """
     spark = docs.sparkSession
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // (4 * BLOCK))
+    buckets = min(MOST_BUCKETS, max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // (4 * BLOCK)))
     # The texts are written once, in buckets, so that each round's findings meet them without another exchange.
     name = f"passages_{uuid.uuid4().hex}"
     others = docs.drop("text", "n_bytes", "kept", "removed").columns
@@ -236,6 +249,8 @@ def remove_repeats(docs: DataFrame, passage: int = 200, characters: bool = False
     (rows.mapInArrow(blocks, f"block long, rows array<{kind}>, sizes array<int>, body binary").write.bucketBy(buckets, "block")
      .option("path", run_dir(spark, "passages")).option("compression", "zstd").saveAsTable(name))
     texts = spark.table(name)
+    # The name has served its purpose: the files stay, and ``texts`` knows their buckets.
+    spark.sql(f"drop table {name}")
 
     def gathered(runs_found: DataFrame, name: str) -> DataFrame:
         return runs_found.groupBy("block").agg(F.collect_list(F.struct("at", "n")).alias(name))

@@ -31,7 +31,7 @@ LETTERS = bytes(b if chr(b).islower() and b < 128 or b >= 0xC0 else b + 32 if 65
 #: Letter groups, one level of the trie each. Frequent letters have one of their own; all other characters share the last.
 GROUPS = ("e", "n", "i", "a", "t", "r", "s", "o", "h", "l", "u", "d", "c", "gm", "bpf", "wvkz", "yjqx", "")
 #: Distinct words that a task counts before it hands them on.
-COUNTED = 400_000
+COUNTED = 200_000
 #: Words in one subtrie, and words searched for at a time.
 SUBTRIE, SEARCHED = 100_000, 20_000
 

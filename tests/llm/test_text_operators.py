@@ -132,8 +132,8 @@ def test_shards_are_even_and_gapless(spark, docs, empty):
     assert sharding.shard_by_bytes(empty).count() == 0
 
 
-def test_repeated_passages_against_brute_force(docs, empty):
-    size, texts = 48, [(d, (t or "").encode()) for d, t, *_ in odd_texts()]
+def without_repeats(texts: list[tuple], size: int) -> collections.Counter:
+    """What is left of each text (doc_id, bytes), found string by string."""
     counts = collections.Counter(t[k:k + size] for _, t in texts for k in range(len(t) - size + 1))
     want = collections.Counter()
     for doc_id, text in texts:
@@ -142,12 +142,38 @@ def test_repeated_passages_against_brute_force(docs, empty):
             if counts[text[k:k + size]] > 1:
                 gone[k:k + size] = True
         want[doc_id, np.frombuffer(text, np.uint8)[~gone].tobytes()] += 1
+    return want
+
+
+def test_repeated_passages_against_brute_force(docs, empty):
+    size = 48
+    want = without_repeats([(d, (t or "").encode()) for d, t, *_ in odd_texts()], size)
     got = passages.remove_repeats(docs, passage=size).collect()
     assert collections.Counter((r.doc_id, bytes(r.kept)) for r in got) == want
     assert all(r.n_bytes - len(r.kept) == sum(s.end - s.start for s in r.removed) and r.shard for r in got)
     assert passages.remove_repeats(empty).count() == 0
 
 
+def test_passages_that_differ_in_two_letters_are_not_repeats(spark):
+    rng = random.Random(3)
+    texts = []
+    for distance in range(1, 65):
+        for _ in range(8):
+            text = rng.choices("abcdefghijklmnop", k=470)
+            other, at = text.copy(), rng.randrange(200, 206)
+            for k in (at, at + distance):
+                other[k] = rng.choice([x for x in "abcdefghijklmnop" if x != text[k]])
+            texts += ["".join(text), "".join(other)]
+    # A text longer than a slab, and another that shares its end.
+    texts += ["".join(rng.choices("xyz", k=passages.SLAB + 50_000)), ""]
+    texts[-1] = "!" + texts[-2][-30_000:]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = passages.remove_repeats(rows, passage=200).collect()
+    want = without_repeats([(k, text.encode()) for k, text in enumerate(texts)], 200)
+    assert collections.Counter((r.doc_id, bytes(r.kept)) for r in got) == want
+    assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("passages_")]
+
+
 def test_covering_masks_miss_no_close_pair():
     masks = simhash.masks(2)
     for a in range(64):
