@@ -71,10 +71,10 @@ class OpenSequences:
 
 def pieces(batches: Iterable[pa.RecordBatch], room: int, tokenizer: str | None) -> Iterator[tuple]:
     """(doc_id, piece, start, length, ids) of each document, cut only where it exceeds ``room``."""
-    encode, end = word_ids(tokenizer).encode, END_ID.to_bytes(4, "little")
+    encode, end = word_ids(tokenizer).encode_all, END_ID.to_bytes(4, "little")
     for batch in batches:
-        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            ids = encode(text.as_py()) + end
+        for doc_id, ids in zip(batch.column(0).to_pylist(), encode(batch.column(1))):
+            ids += end
             for k, at in enumerate(range(0, len(ids), 4 * room)):
                 part = ids[at:at + 4 * room]
                 yield doc_id, k, at // 4, len(part) // 4, part

@@ -59,7 +59,7 @@ def encode_block(ids: np.ndarray) -> tuple[bytes, bytes, bytes]:
 
 def blocks(batches: Iterable[pa.RecordBatch], tokenizer: str | None) -> Iterator[pa.RecordBatch]:
     """The blocks of one partition, whose documents come in order."""
-    encode, end = word_ids(tokenizer).encode, END_ID.to_bytes(4, "little")
+    encode, end = word_ids(tokenizer).encode_all, END_ID.to_bytes(4, "little")
     part, start, docs, held, size = TaskContext.get().partitionId(), 0, [], [], 0
 
     def closed() -> pa.RecordBatch:
@@ -71,9 +71,9 @@ def blocks(batches: Iterable[pa.RecordBatch], tokenizer: str | None) -> Iterator
              ("sizes", pa.list_(pa.int32())), *((x, pa.binary()) for x in ("ranking", "control", "data"))]))
 
     for batch in batches:
-        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+        for doc_id, ids in zip(batch.column(0).to_pylist(), encode(batch.column(1))):
             docs.append(doc_id)
-            held.append(encode(text.as_py()) + end)
+            held.append(ids + end)
             size += len(held[-1]) // 4
             if size >= BLOCK_IDS:
                 yield closed()

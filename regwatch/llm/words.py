@@ -1,20 +1,28 @@
 """Token ids of whole texts, word by word.
 
 The word tokenizer never joins characters across white space, so a text's ids
-are its words' ids in a row. Each distinct word is encoded once per worker.
+are its words' ids in a row. A worker looks up each distinct word of some megabytes
+of text once, and puts the texts' ids together from the lists that it finds.
 """
 
 from __future__ import annotations
 
 import os
 import re
+import struct
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: Id written after each document.
 END_ID = 1
-#: Distinct words a worker remembers before it starts afresh.
-REMEMBERED = 600_000
+#: Distinct words a worker remembers before it starts afresh, and letters of the longest that it remembers.
+REMEMBERED, LONGEST = 600_000, 100
+#: Bytes of text whose words are looked up together.
+SLICE = 4 << 20
 
 # Latin-1 letters, then any ASCII marks: such a word is one or two pieces for
 # the byte-pair model, and normalising it only lower-cases it.
@@ -33,36 +41,65 @@ def byte_characters() -> list[str]:
 
 
 class WordIds(dict):
-    """Maps a word's UTF-8 bytes to its ids as little-endian 32-bit integers."""
+    """Maps a word to its ids as little-endian 32-bit integers."""
 
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.shown = dict(enumerate(byte_characters()))
+        self.before: dict[str, bytes] = {}
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.before.get(word)
+        if ids is None:
+            ids = self.tokenized(word)
+        if len(word) <= LONGEST:
+            self[word] = ids
+        return ids
 
-    def __missing__(self, word: bytes) -> bytes:
-        text = word.decode()
-        plain = PLAIN.fullmatch(text)
+    def tokenized(self, word: str) -> bytes:
+        plain = PLAIN.fullmatch(word)
         if plain and plain[1] and plain[2]:
-            ids = self[plain[1].encode()] + self[plain[2].encode()]
+            return self[plain[1]] + self[plain[2]]
+        if plain:
+            piece = word.lower()
+            if not piece.isascii():
+                piece = piece.encode().decode("latin-1").translate(self.shown)
+            found = [token.id for token in self.model.tokenize(piece)]
         else:
-            if plain:
-                piece = text.lower()
-                if not piece.isascii():
-                    piece = piece.encode().decode("latin-1").translate(self.shown)
-                found = [token.id for token in self.model.tokenize(piece)]
-            else:
-                found = self.tokenizer.encode(text, add_special_tokens=False).ids
-            ids = b"".join(i.to_bytes(4, "little") for i in found)
-        self[word] = ids
-        return ids
-
-    def encode(self, text: str | None) -> bytes:
-        """The ids of a whole text; a missing text has none."""
+            found = self.tokenizer.encode(word, add_special_tokens=False).ids
+        return struct.pack(f"<{len(found)}I", *found)
+
+    def encode_all(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each whole text; a missing text has none.
+
+        Some megabytes of texts are split into words at once, and each distinct word
+        among them is looked up once. A single text is never cut.
+        """
+        sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+        part = np.cumsum(sizes, dtype=np.int64) // SLICE
+        edges = np.flatnonzero(np.diff(part, prepend=-1, append=-1))
+        for first, end in zip(edges[:-1], edges[1:]):
+            yield from self._encode_slice(texts.slice(first, end - first))
+
+    def _encode_slice(self, texts: pa.Array) -> Iterator[bytes]:
         if len(self) > REMEMBERED:
+            self.before = dict(self)
             self.clear()
-        return b"".join(map(self.__getitem__, text.encode().split())) if text else b""
+        split = pc.ascii_split_whitespace(texts.fill_null(""))
+        words = split.flatten().dictionary_encode()
+        # Spaces at either end of a text give an empty word, which has no ids.
+        known = [self[word] if word else b"" for word in words.dictionary.to_numpy(zero_copy_only=False).tolist()]
+        each = np.fromiter(map(len, known), np.int64, len(known)) // 4
+        table, begins = np.frombuffer(b"".join(known), "<u4"), np.cumsum(each) - each
+        at = words.indices.to_numpy()
+        counts = each[at]
+        ends = np.cumsum(counts)
+        ids = table[np.repeat(begins[at] - ends + counts, counts) + np.arange(counts.sum())].tobytes()
+        borders = np.concatenate([[0], ends])[split.offsets.to_numpy() - split.offsets[0].as_py()] * 4
+        for a, b in zip(borders[:-1].tolist(), borders[1:].tolist()):
+            yield ids[a:b]
 
 
 _loaded: dict[str, WordIds] = {}
