@@ -28,8 +28,8 @@ from regwatch.llm.storage import stored
 END = " "
 WORDS, ENDINGS, WIDTH = 447, 64, 24
 CLASSES = 1 + WORDS + ENDINGS
-#: Words whose counts every worker holds; the others meet their counts in a join.
-HELD = 100_000
+#: Most words whose counts every worker holds; the others meet their counts in a join.
+HELD = 150_000
 BATCH, NOISE, RATE = 8192, 48, 0.05
 
 
@@ -71,7 +71,16 @@ class Vocabulary:
 
     @classmethod
     def of(cls, counts: DataFrame) -> Vocabulary:
-        held = counts.orderBy(F.desc("c"), "word").limit(HELD).toPandas()
+        # A few hundred levels of frequency tell from which one on the words are few enough to hold.
+        level = F.floor(F.log2("c") * 8)
+        room, least = HELD, None
+        for row in sorted(counts.groupBy(level.alias("level")).agg(F.count("*").alias("v")).collect(), reverse=True):
+            room -= row.v
+            if room < 0:
+                break
+            least = row.level
+        held = counts.where(F.lit(False) if least is None else level >= least).toPandas()
+        held = held.sort_values(["c", "word"], ascending=[False, True], ignore_index=True)
         own = held.loc[held["word"] != END, "word"].head(WORDS)
         single = {END: 0} | {word: 1 + k for k, word in enumerate(own)}
         by_ending = (counts.where(~F.col("word").isin(list(single)))
@@ -132,14 +141,21 @@ class LogBilinear:
         a, b, t = self.context[near], self.context[far], self.target[word]
         query = a * self.weight[0] + b * self.weight[1]
         true = 1 / (1 + np.exp(-np.clip((query * t).sum(1) + self.bias[word] - odds[word], -30, 30))) - 1
-        false = 1 / (1 + np.exp(-np.clip(query @ self.target[drawn].T + self.bias[drawn] - odds[drawn], -30, 30)))
-        pull = true[:, None] * t + false @ self.target[drawn]
+        # By far the largest table of a step: single precision and one buffer suffice for it.
+        noise = self.target[drawn].astype(np.float32)
+        false = query.astype(np.float32) @ noise.T
+        false += (self.bias[drawn] - odds[drawn]).astype(np.float32)
+        np.negative(np.clip(false, -30, 30, out=false), out=false)
+        np.exp(false, out=false)
+        false += 1
+        np.reciprocal(false, out=false)
+        pull = true[:, None] * t + false @ noise
         steps = {name: np.zeros_like(getattr(self, name)) for name in self.NAMES}
         for k in range(WIDTH):
             steps["context"][:, k] = (np.bincount(near, pull[:, k] * self.weight[0, k], CLASSES)
                                       + np.bincount(far, pull[:, k] * self.weight[1, k], CLASSES))
             steps["target"][:, k] = np.bincount(word, true * query[:, k], CLASSES)
-        np.add.at(steps["target"], drawn, false.T @ query)
+        np.add.at(steps["target"], drawn, false.T @ query.astype(np.float32))
         steps["weight"][:] = (pull * a).sum(0), (pull * b).sum(0)
         steps["bias"] = np.bincount(word, true, CLASSES) + np.bincount(drawn, false.sum(0), CLASSES)
         for name, step in steps.items():

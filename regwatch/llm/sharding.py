@@ -7,7 +7,8 @@ boundary must lie into 1,024 parts and counts again, until every boundary is
 within the tolerance. Only then are the rows exchanged, once.
 
 The upper bits of a key come from the text and the lower ones from the id, so
-equal texts stay in one shard unless they outweigh the tolerance by themselves.
+equal texts stay in one shard unless all their copies together are a large part of
+one.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 from regwatch.llm.storage import stored
 
 KEY_BITS, ROW_BITS, ROUND_BITS = 63, 23, 10
+#: Part of a shard up to which equal texts are kept together, though a boundary is then off by half of it at most.
+KEPT_TOGETHER = 0.05
 #: Rows that one task numbers.
 CELL_ROWS = 100_000
 
@@ -44,7 +47,9 @@ def boundaries(rows: DataFrame, shards: int, tolerance: float) -> list[int]:
             sums = [below, *accumulate((n for _, n in own), initial=below)][1:]
             last = max((k for k, n in enumerate(sums) if n <= wanted[s]), default=0)
             near = min((k for k in (last, last + 1) if k < len(sums)), key=lambda k: abs(sums[k] - wanted[s]))
-            if abs(sums[near] - wanted[s]) <= slack or not shift or last == len(own):
+            # At this width a part holds the copies of one text.
+            together = shift == ROW_BITS and last < len(own) and own[last][1] <= KEPT_TOGETHER * total / shards
+            if abs(sums[near] - wanted[s]) <= slack or together or not shift or last == len(own):
                 found[s] = (own[near - 1][0] + 1 << shift) if near else low
                 del open_at[s]
             else:

@@ -132,6 +132,17 @@ def test_shards_are_even_and_gapless(spark, docs, empty):
     assert sharding.shard_by_bytes(empty).count() == 0
 
 
+def test_equal_texts_share_a_shard_unless_they_fill_it(spark):
+    texts = [f"text {k} " * 20 for k in range(3000) for _ in range(2)] + ["very common"] * 40_000
+    rows = sharding.shard_by_bytes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), shards=9).collect()
+    shards, sizes = collections.defaultdict(set), collections.Counter()
+    for row in rows:
+        shards[row.text].add(row.shard)
+        sizes[row.shard] += row["size"]
+    assert len(shards.pop("very common")) > 1 and all(len(x) == 1 for x in shards.values())
+    assert len(sizes) == 9 and max(sizes.values()) < 1.03 * min(sizes.values())
+
+
 def without_repeats(texts: list[tuple], size: int) -> collections.Counter:
     """What is left of each text (doc_id, bytes), found string by string."""
     counts = collections.Counter(t[k:k + size] for _, t in texts for k in range(len(t) - size + 1))
