@@ -4,7 +4,8 @@ Bounded-space online best fit: a piece goes to the open sequence with the
 least free space that still holds it. The open sequences sit in a bitset keyed
 by free space, and when one too many is open the fullest closes. A task holds
 no more than its open sequences, and no row is shuffled for the first pass.
-What is still open when a task ends is packed again, largest pieces first.
+What is still open when a task ends is packed again by its lengths alone, largest
+pieces first.
 """
 
 from __future__ import annotations
@@ -125,7 +126,14 @@ def pack(docs: DataFrame, room: int = 4096, most_open: int = 256, tokenizer: str
         return placed(rows, room, REPACKED, True)
 
     packed = stored(docs.select("doc_id", "text").mapInArrow(first, SCHEMA), "packed")
-    rest = packed.where(~F.col("settled")).drop("sequence_id", "offset", "settled")
+    rest = packed.where(~F.col("settled"))
     tasks = 1 + rest.count() // REPACKED
-    rest = rest.repartition(tasks).sortWithinPartitions(F.desc("length"), "doc_id", "piece")
-    return packed.where("settled").unionByName(rest.mapInArrow(again, SCHEMA)).drop("settled")
+    # Only lengths are packed again. A piece is known by its first place, and its ids join it at the new one.
+    lengths = rest.select(F.col("sequence_id").alias("doc_id"), F.lit(0).alias("piece"), F.col("offset").alias("start"),
+                          "length", F.lit(None).cast("binary").alias("ids"))
+    moved = lengths.repartition(tasks).sortWithinPartitions(F.desc("length"), "doc_id", "start").mapInArrow(again, SCHEMA)
+    place = ["sequence_id", "offset"]
+    moved = moved.select(F.col("doc_id").alias("sequence_id"), F.col("start").alias("offset"),
+                         *[F.col(name).alias(f"new_{name}") for name in place])
+    again_packed = rest.join(moved, place).drop(*place).withColumnsRenamed({f"new_{name}": name for name in place})
+    return packed.where("settled").unionByName(again_packed).drop("settled")
