@@ -251,3 +251,21 @@ def sector_risk(fact: DataFrame, dim_sic: DataFrame) -> DataFrame:
             .select("sic_code", "sic_description", "companies", "mean_score", "high", "medium", "low",
                     (F.col("high") / F.col("companies")).alias("share_high"))
             .orderBy(F.desc("companies"), F.asc_nulls_last("sic_code")))
+
+
+BREAKDOWN = ("sic_code", "post_town", "risk_tier")
+
+
+def risk_breakdown(fact: DataFrame, companies: DataFrame) -> DataFrame:
+    """Companies and mean score by industry, town and tier, with the totals of every level.
+
+    ``level`` names the columns that a row is broken down by, so an unknown town
+    is told from all towns together. Companies are counted once for the finest
+    level; the totals add up those counts.
+    """
+    finest = (fact.join(companies.select("company_number", "post_town"), "company_number", "left")
+              .groupBy(*BREAKDOWN).agg(F.count(F.lit(1)).alias("n"), F.sum("risk_score").alias("points")))
+    level = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in BREAKDOWN])
+    return finest.cube(*BREAKDOWN).agg(
+        level.alias("level"), F.sum("n").alias("companies"), (F.sum("points") / F.sum("n")).alias("mean_score"),
+    ).select("level", *BREAKDOWN, "companies", "mean_score")

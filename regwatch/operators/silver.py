@@ -203,3 +203,20 @@ def officer_turnover(officers: DataFrame, as_of: str, days: int = 365) -> DataFr
     recent: Column = (F.col("appointed_effective") >= cutoff) | (F.col("resigned_on") >= cutoff)
     return (human_officers(officers).groupBy("company_number")
             .agg(F.count_if(F.coalesce(recent, F.lit(False))).alias("recent_officer_changes")))
+
+
+def officer_change_bursts(officers: DataFrame, quiet_days: int = 30, least: int = 3) -> DataFrame:
+    """Runs of human officers' appointments and resignations that follow each other closely.
+
+    A run ends after more than ``quiet_days`` without a change; it may last longer than
+    any fixed window and cross the end of a year. One row per company and run of
+    ``least`` changes or more. Repeated appointments are changes of their own.
+    """
+    changes = F.array(*[F.struct(F.col(day).alias("day"), F.lit(joined).alias("joined"))
+                        for day, joined in (("appointed_effective", True), ("resigned_on", False))])
+    dated = (human_officers(officers).select("company_number", F.inline(changes)).where(F.col("day").isNotNull())
+             .withColumn("at", F.col("day").cast("timestamp")))
+    return (dated.groupBy("company_number", F.session_window("at", f"{quiet_days} days"))
+            .agg(F.min("day").alias("first_change"), F.max("day").alias("last_change"), F.count(F.lit(1)).alias("changes"),
+                 F.count_if("joined").alias("joined"), F.count_if(~F.col("joined")).alias("left"))
+            .where(F.col("changes") >= least).drop("session_window"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regwatch import AS_OF
-from regwatch.operators import combinations, groups, network, quality, scoring, successors
+from regwatch.operators import combinations, groups, network, quality, scoring, silver, successors
 from regwatch.plans.common import pipeline
 
 SILVER_TABLES = ("company_enrichment", "silver_companies", "silver_company_live",
@@ -60,6 +60,11 @@ def split_identities(spark: SparkSession, root: str) -> DataFrame:
     return network.split_identities(network.identified_officers(p.walked_pages), p.officer_appointments)
 
 
+def officer_change_bursts(spark: SparkSession, root: str) -> DataFrame:
+    """When a company's officers changed several times in short order."""
+    return silver.officer_change_bursts(pipeline(spark, root, "officer-change-bursts").officers)
+
+
 def insolvency_officers(spark: SparkSession, root: str) -> DataFrame:
     """Who was in office when a company became insolvent, and what these people run today."""
     p = pipeline(spark, root, "insolvency-officers", store=("company_enrichment",))

@@ -95,3 +95,9 @@ def postcode_concentration(spark: SparkSession, root: str,
 def sector_risk(spark: SparkSession, root: str) -> DataFrame:
     p = pipeline(spark, root, "sector-risk", store=GOLD)
     return reports.sector_risk(p.fact, p.dim_sic)
+
+
+def risk_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """Companies and mean score by industry, town and tier, with totals at every level."""
+    p = pipeline(spark, root, "risk-breakdown", store=("company_enrichment",))
+    return reports.risk_breakdown(p.fact, p.companies)

@@ -6,14 +6,14 @@ import itertools
 import os
 import re
 from collections import defaultdict
-from datetime import datetime
+from datetime import date, datetime
 from hashlib import sha256
 
 import pyarrow.parquet as pq
 import pytest
 
-from regwatch.operators import combinations, groups, successors
-from regwatch.plans import accounts, evaluation, ingest, layers
+from regwatch.operators import combinations, groups, silver, successors
+from regwatch.plans import accounts, evaluation, ingest, layers, reporting
 from regwatch.sources.store import Warehouse
 from regwatch.streaming import retries
 
@@ -311,3 +311,41 @@ def test_accounts_documents_follow_the_chosen_fetch(spark, root):
         r = got[company]
         assert (r.filing_date, r.accounts_type, r.doc_format, r.doc_text, r.char_count) == (
             chosen["filing_date"], chosen["description"], form, body, len(body or "")), company
+
+
+def test_bursts_of_officer_changes(spark, root):
+    days = defaultdict(list)
+    for o in layers.silver_officers(spark, root).collect():
+        if o.is_corporate is False:
+            days[o.company_number] += [(d, joined) for d, joined in ((o.appointed_effective, 1), (o.resigned_on, 0)) if d]
+    want = set()
+    for company, changes in days.items():
+        runs: list[list] = []
+        for change in sorted(changes):
+            if runs and (change[0] - runs[-1][-1][0]).days <= 30:
+                runs[-1].append(change)
+            else:
+                runs.append([change])
+        want |= {(company, run[0][0], run[-1][0], len(run), sum(j for _, j in run), sum(1 - j for _, j in run))
+                 for run in runs if len(run) >= 3}
+    assert {tuple(r) for r in layers.officer_change_bursts(spark, root).collect()} == want and want
+
+
+def test_a_burst_across_the_end_of_a_year_is_found_once(spark):
+    rows = [("A", False, date(2025, 12, 10), date(2026, 1, 5)), ("A", False, date(2026, 2, 1), None),
+            ("A", False, date(2026, 3, 4), date(2020, 1, 1)), ("A", True, date(2026, 1, 1), None), ("A", None, date(2026, 1, 1), None)]
+    officers = spark.createDataFrame(rows, "company_number string, is_corporate boolean, appointed_effective date, resigned_on date")
+    assert [tuple(r) for r in silver.officer_change_bursts(officers).collect()] == [
+        ("A", date(2025, 12, 10), date(2026, 2, 1), 3, 2, 1)]
+
+
+def test_each_total_of_the_breakdown_equals_its_own_count(spark, root):
+    towns = {r.company_number: r.post_town for r in layers.silver_refresh(spark, root).collect()}
+    want = defaultdict(list)
+    columns = ("sic_code", "post_town", "risk_tier")
+    for r in layers.gold_scoring(spark, root).collect():
+        own = (r.sic_code, towns[r.company_number], r.risk_tier)
+        for kept in itertools.product((True, False), repeat=3):
+            want[",".join(itertools.compress(columns, kept)), *(v if k else None for v, k in zip(own, kept))].append(r.risk_score)
+    got = {tuple(r)[:4]: (r.companies, r.mean_score) for r in reporting.risk_breakdown(spark, root).collect()}
+    assert got == {key: (len(scores), pytest.approx(sum(scores) / len(scores))) for key, scores in want.items()}
