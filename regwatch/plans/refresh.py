@@ -7,12 +7,14 @@ from types import SimpleNamespace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regwatch import AS_OF
+from regwatch import AS_OF, schemas
 from regwatch.operators import extraction, scoring
 from regwatch.plans.pipeline import Pipeline
 from regwatch.session import apply_defaults, run_dir
 from regwatch.sources.raw import RawTables
 from regwatch.sources.store import Warehouse
+from regwatch.streaming.jobs import PAGES, RESPONSES
+from regwatch.streaming.versioned import VersionedTable
 
 # The moment that splits the sample landing into an earlier and a later run.
 PREVIOUS_RUN = "2026-09-15"
@@ -40,15 +42,18 @@ def refresh(spark: SparkSession, root: str, tables: str, as_of: str = AS_OF,
     """
     apply_defaults(spark)
     warehouse, raw = Warehouse(spark, tables), RawTables(spark, root)
-    responses = warehouse.merge_newest(
-        "company_attempts", _landed(raw.company_responses, "fetched_at", since, before),
-        ["company_number", "endpoint"], "fetched_at")
-    pages = warehouse.merge_newest(
-        "officer_page_attempts", _landed(raw.appointment_pages, "fetched_at", since, before),
-        ["officer_id", "start_index"], "fetched_at")
-    replies = warehouse.merge_newest(
-        "valid_replies", extraction.latest_valid_replies(_landed(raw.model_replies, "requested_at", since, before)),
-        ["company_number"], "requested_at")
+
+    def merged_table(name: str, schema: str, updates: DataFrame, key: list[str], at: str) -> DataFrame:
+        # Only the splits in which an update lies are written again.
+        return VersionedTable(spark, f"{tables}/{name}", schema, key[0]).merge_newest(updates, key, at)
+
+    responses = merged_table("company_attempts", RESPONSES, _landed(raw.company_responses, "fetched_at", since, before),
+                             ["company_number", "endpoint"], "fetched_at")
+    pages = merged_table("officer_page_attempts", PAGES, _landed(raw.appointment_pages, "fetched_at", since, before),
+                         ["officer_id", "start_index"], "fetched_at")
+    landed_replies = _landed(raw.model_replies, "requested_at", since, before)
+    replies = merged_table("valid_replies", schemas.MODEL_REPLIES, extraction.latest_valid_replies(landed_replies),
+                           ["company_number"], "requested_at")
     merged = SimpleNamespace(register_rows=raw.register_rows, company_responses=responses,
                              appointment_pages=pages, model_replies=replies)
     previous = warehouse.read(SCORES) if warehouse.path(SCORES) else None

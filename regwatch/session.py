@@ -8,22 +8,25 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC times, adaptive execution for skewed
-# officer and company keys, and the corrected datetime parser.
-SESSION_DEFAULTS = {
+# Without these a job gives other results or needs more memory: UTC times, the
+# corrected datetime parser, the last value of a key that a JSON object repeats,
+# and small batches of documents.
+REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.legacy.timeParserPolicy": "CORRECTED",
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
+}
+# Defaults for sessions built here; a caller's own session keeps its values.
+SESSION_DEFAULTS = REQUIRED_SETTINGS | {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.legacy.timeParserPolicy": "CORRECTED",
-    # Of a key that a JSON object repeats, the last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Shuffle partitions are merged up to this size at run time, and scans
     # split files at the same size, so a task holds a bounded slice at any scale.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
 }
 
 
@@ -44,13 +47,9 @@ def build_session(app_name: str = "regwatch", master: str | None = None,
 
 
 def apply_defaults(spark: SparkSession) -> None:
-    """Apply the runtime settings to an existing session."""
-    for key, value in SESSION_DEFAULTS.items():
-        try:
-            spark.conf.set(key, value)
-        except Exception:
-            # Static settings cannot change on a running session; keep theirs.
-            pass
+    """Apply the settings that right results need to an existing session."""
+    for key, value in REQUIRED_SETTINGS.items():
+        spark.conf.set(key, value)
 
 
 def _configured_checkpoint_dir(spark: SparkSession) -> str | None:

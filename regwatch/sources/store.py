@@ -141,7 +141,3 @@ class Warehouse:
         else:
             merged = dedupe_latest(updates, [key] if isinstance(key, str) else list(key), order_col)
         return self.write(name, merged)
-
-    def merge_newest(self, name: str, updates: DataFrame, key: list[str], order_col: str) -> DataFrame:
-        """Merge ``updates`` into ``name``, each key keeping its newest row, in a new snapshot."""
-        return self.write(name, merge_newest(self.read(name, updates.schema), updates, key, order_col))

@@ -16,6 +16,8 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regwatch.sources.store import merge_newest
+
 VERSION_PREFIX = "v="
 INDEX_FOLDER = "_index"
 #: Part of the stored layout: a table written with one number cannot be read with another.
@@ -85,6 +87,17 @@ class VersionedTable:
         marked.hint("rebalance", "split").write.mode("overwrite").partitionBy("split").parquet(self.version_path(version))
         self._write_index(version, self._index(version) | dict.fromkeys(splits, version))
 
+    def merge_newest(self, updates: DataFrame, key: list[str], order_col: str) -> DataFrame:
+        """Merge ``updates`` as a version of its own, each key keeping its newest row, and return the table.
+
+        Splits without an update are neither read nor written.
+        """
+        splits = self.touched(updates)
+        if splits:
+            version = max([int(n) for n in self._names(INDEX_FOLDER) if n.isdigit()], default=-1) + 1
+            self.write(version, merge_newest(self.read(splits=splits), updates, key, order_col), splits)
+        return self.read()
+
     def superseded(self) -> list[str]:
         """Folders of splits that a later version replaced; whoever reads an older version needs them still."""
         index, found = self._index(), []

@@ -15,6 +15,7 @@ from regwatch.functions.pdf import read_pdf
 from regwatch.operators import extraction, grounding, network, scoring
 from regwatch.plans import layers, refresh
 from regwatch.sources.store import Warehouse, read_or_empty
+from regwatch.streaming.versioned import VersionedTable
 from tests.helpers import rows
 
 
@@ -30,14 +31,27 @@ def test_a_reopened_warehouse_finds_its_tables(spark):
     later = Warehouse(spark.newSession(), root)
     assert rows(later.upsert("t", spark.createDataFrame([("b", 2, 2), ("c", 2, 2)], schema), "k", "t")) == {
         ("a", 1, 1): 1, ("b", 2, 2): 1, ("c", 2, 2): 1}
-    # An older row that arrives late changes nothing, and neither does a repeated one.
-    late = spark.createDataFrame([("b", 9, 1), ("c", 2, 2), ("d", 3, 0)], schema)
-    assert rows(later.merge_newest("t", late, ["k"], "t")) == {
-        ("a", 1, 1): 1, ("b", 2, 2): 1, ("c", 2, 2): 1, ("d", 3, 0): 1}
-    assert read_or_empty(spark, later.table_root("t"), schema).count() == 4
+    assert read_or_empty(spark, later.table_root("t"), schema).count() == 3
     assert read_or_empty(spark, later.table_root("never_written"), schema).count() == 0
 
 
+def test_a_merge_keeps_the_newest_rows_and_leaves_other_splits_alone(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    schema = "k string, v int, t int"
+    table = VersionedTable(spark, root, schema, "k")
+    first = spark.createDataFrame([(f"k{i}", i, 5) for i in range(300)], schema)
+    assert rows(table.merge_newest(first, ["k"], "t")) == rows(first)
+    # An older row that arrives late changes nothing, and neither does a repeated one.
+    late = spark.createDataFrame([("k1", -1, 4), ("k2", 2, 5), ("new", 7, 0), ("k3", -3, 6)], schema)
+    merged = {r.k: r.v for r in table.merge_newest(late, ["k"], "t").collect()}
+    assert merged == {f"k{i}": i for i in range(300)} | {"k3": -3, "new": 7}
+    written = {f for f in os.listdir(table.version_path(1)) if f.startswith("split=")}
+    assert written == {f"split={s}" for s in table.touched(late)} and len(written) <= 4
+    assert sorted(table.superseded()) == sorted(f"{table.version_path(0)}/{f}" for f in written
+                                                if os.path.isdir(f"{table.version_path(0)}/{f}"))
+    assert rows(table.merge_newest(late.limit(0), ["k"], "t")) == rows(table.read()) and not os.path.exists(table.version_path(2))
+
+
 def test_two_refreshes_end_as_one_run_over_everything(spark, sample):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     refresh.refresh(spark, sample, root, as_of=refresh.PREVIOUS_RUN, before=refresh.PREVIOUS_RUN)
