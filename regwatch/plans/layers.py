@@ -127,19 +127,18 @@ def register_to_watchlist(spark: SparkSession, root: str, as_of: str = AS_OF,
 
 
 def gold_star_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Write the star schema, check its keys, and return the company dimension."""
-    p = pipeline(spark, root, "gold-star-refresh", store=(
-        "company_enrichment", "silver_companies", "dim_company", "dim_officer", "dim_sic",
-        "fact_filing"))
-    dims = {"dim_company": (p.dim_company, "company_number"),
-            "dim_officer": (p.dim_officer, "officer_id"),
-            "dim_sic": (p.dim_sic, "sic_code")}
-    _ = p.fact_filing
-    violations = quality.key_violations({name: df.select(key) for name, (df, key) in dims.items()})
-    bad = violations.limit(1).collect()
+    """Check the keys of the star schema, write it, and return the company dimension.
+
+    The check reads only the keys. A violated one raises before any of the tables is written.
+    """
+    p = pipeline(spark, root, "gold-star-refresh", store=("company_enrichment", "silver_companies"))
+    keys = {"dim_company": "company_number", "dim_officer": "officer_id", "dim_sic": "sic_code"}
+    bad = quality.key_violations({name: getattr(p, name).select(key) for name, key in keys.items()}).first()
     if bad:
-        raise ValueError(f"dimension key violated: {bad[0].asDict()}")
-    return p.dim_company
+        raise ValueError(f"dimension key violated: {bad.asDict()}")
+    for name in ("dim_officer", "dim_sic", "fact_filing"):
+        p.warehouse.write(name, getattr(p, name))
+    return p.warehouse.write("dim_company", p.dim_company)
 
 
 def dim_officer(spark: SparkSession, root: str) -> DataFrame:

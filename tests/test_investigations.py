@@ -11,8 +11,9 @@ from hashlib import sha256
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from regwatch.operators import combinations, groups, silver, successors
+from regwatch.operators import combinations, groups, silver, star, successors
 from regwatch.plans import accounts, evaluation, ingest, layers, reporting
 from regwatch.sources.store import Warehouse
 from regwatch.streaming import retries
@@ -313,6 +314,15 @@ def test_accounts_documents_follow_the_chosen_fetch(spark, root):
             chosen["filing_date"], chosen["description"], form, body, len(body or "")), company
 
 
+def test_a_violated_key_stops_the_star_schema_before_it_is_written(spark, data_dir, monkeypatch):
+    written = []
+    monkeypatch.setattr(star, "dim_sic", lambda companies: companies.select(F.lit("1").alias("sic_code"), "sic_text"))
+    monkeypatch.setattr(Warehouse, "write", lambda self, name, df: written.append(name) or df)
+    with pytest.raises(ValueError, match="dim_sic"):
+        layers.gold_star_refresh(spark, os.path.join(data_dir, "sf0.001"))
+    assert set(written) == {"company_enrichment", "silver_companies"}
+
+
 def test_bursts_of_officer_changes(spark, root):
     days = defaultdict(list)
     for o in layers.silver_officers(spark, root).collect():
