@@ -72,3 +72,39 @@ def test_the_audit_weighs_vectors_alike_and_covers_the_last_search(spark, monkey
     monkeypatch.setattr(vectors, "links_of", lambda *_: spark.createDataFrame([], "id long, links long, root long"))
     with pytest.raises(RuntimeError, match="0.0%"):
         vectors.near_copies(known.selectExpr("id vec_id", "vector embedding"))
+
+
+def test_divided_shards_and_repeated_ids_equal_all_pairs(spark, monkeypatch):
+    for name, value in {"SHARD": 100, "DIVIDED": 200, "CENTRES": 24, "DEALT": 150}.items():
+        monkeypatch.setattr(vectors, name, value)
+    dealt, levels = vectors.dealt, []
+
+    def watched(*given):
+        result = dealt(*given)
+        levels.append(max(s for row in result.select("shards").collect() for s in row.shards) >= 24)
+        return result
+
+    monkeypatch.setattr(vectors, "dealt", watched)
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(3000, 12))
+    # One pair in the whole table; its ids are given to two other vectors as well.
+    x[2000] = x[10] + rng.normal(0, 0.02, 12)
+    ids = [*range(3000), 10, 2000]
+    rows = [(k, v.tolist(), "n/a") for k, v in zip(ids, [*x, *rng.normal(size=(2, 12))])]
+    got = vectors.near_copies(spark.createDataFrame(rows, "vec_id long, embedding array<double>, n_links string")).collect()
+    assert any(levels) and len(got) == 3002
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.95
+    linked = {int(a): int(b) for a, b in zip(*near.nonzero()) if a != b}
+    assert linked[2000] == 10
+    assert sorted((r.vec_id, r.n_links) for r in got if r.n_links) == sorted((a, int(near[a].sum()) - 1) for a in linked)
+    assert sorted((r.vec_id, r.component_id) for r in got if r.vec_id == 2000) == [(2000, 10), (2000, 2000)]
+
+
+def test_an_audit_without_links_is_no_pass(spark):
+    rows = [(0, 1, [1.0, 0.0]), (1, 1, [0.0, 1.0])]
+    known = spark.createDataFrame(rows, "id long, copies long, vector array<double>")
+    nothing = spark.createDataFrame([], "id long, links long")
+    assert vectors.recall(known, nothing, 0.95) == 0.0
+    made = vectors.probes(known, 0.95)
+    assert made.count() == 2 and vectors.recall(known.unionByName(made), nothing, 0.95) == 0.0
