@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regwatch import AS_OF
-from regwatch.operators import combinations, groups, network, quality, scoring, silver, successors
+from regwatch.operators import combinations, exposure, groups, network, quality, scoring, silver, successors
 from regwatch.plans.common import pipeline
 
 SILVER_TABLES = ("company_enrichment", "silver_companies", "silver_company_live",
@@ -77,6 +77,12 @@ def company_groups(spark: SparkSession, root: str) -> DataFrame:
     return groups.company_groups(p.officer_appointments, p.directors, p.warehouse)
 
 
+def insolvency_exposure(spark: SparkSession, root: str) -> DataFrame:
+    """How near each company stands to insolvencies, through any chain of shared officers."""
+    p = pipeline(spark, root, "insolvency-exposure")
+    return exposure.insolvency_exposure(p.officer_appointments, p.warehouse)
+
+
 def phoenix_companies(spark: SparkSession, root: str) -> DataFrame:
     """Younger companies with nearly the name and an officer of an insolvent one."""
     p = pipeline(spark, root, "phoenix-companies", store=("silver_officer_appointments",))

@@ -9,11 +9,12 @@ from collections import defaultdict
 from datetime import date, datetime
 from hashlib import sha256
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from regwatch.operators import combinations, groups, silver, star, successors
+from regwatch.operators import combinations, exposure, groups, silver, star, successors
 from regwatch.plans import accounts, evaluation, ingest, layers, reporting
 from regwatch.sources.store import Warehouse
 from regwatch.streaming import retries
@@ -359,3 +360,41 @@ def test_each_total_of_the_breakdown_equals_its_own_count(spark, root):
             want[",".join(itertools.compress(columns, kept)), *(v if k else None for v, k in zip(own, kept))].append(r.risk_score)
     got = {tuple(r)[:4]: (r.companies, r.mean_score) for r in reporting.risk_breakdown(spark, root).collect()}
     assert got == {key: (len(scores), pytest.approx(sum(scores) / len(scores))) for key, scores in want.items()}
+
+
+def settled_risks(pairs: set, insolvent: set, passed_on: float) -> dict:
+    """The risks of companies from (officer, company) pairs, by repeating the rule until nothing moves."""
+    people, firms = (sorted({pair[k] for pair in pairs}) for k in (0, 1))
+    places = [{name: k for k, name in enumerate(names)} for names in (people, firms)]
+    o, c = np.array([(places[0][a], places[1][b]) for a, b in pairs]).T
+    own = np.array([name in insolvent for name in firms], float)
+    risk = own
+    for _ in range(80):
+        officer = np.bincount(o, risk[c]) / np.bincount(o)
+        risk = (1 - passed_on) * own + passed_on * np.bincount(c, officer[o]) / np.bincount(c)
+    return dict(zip(firms, risk))
+
+
+def test_exposure_to_insolvencies(spark, root, edges):
+    linked = [e for e in edges(root) if e.linked_company_number and e.officer_id]
+    failed = {e.linked_company_number for e in linked if e.linked_company_status in INSOLVENT}
+    want = settled_risks({(e.officer_id, e.linked_company_number) for e in linked}, failed, 0.5)
+    got = {r.company_number: r for r in layers.insolvency_exposure(spark, root).collect()}
+    assert set(got) == set(want) and failed
+    assert all(-1e-5 <= want[k] - r.exposure <= exposure.SETTLED + 1e-5 for k, r in got.items())
+    assert {k for k, r in got.items() if r.insolvent} == failed
+
+
+def test_exposure_equals_a_solved_matrix(spark, tmp_folder):
+    # A made-up chain: A failed, B shares an officer with it, C one with B, and D stands alone.
+    rows = [("x", "A", "liquidation"), ("x", "B", "active"), ("x", "B", None), ("y", "B", "active"), ("y", "C", "active"),
+            ("z", "D", "active"), ("z", None, None), (None, "A", "active")]
+    table = spark.createDataFrame(rows, "officer_id string, linked_company_number string, linked_company_status string")
+    held = np.array([[1, 1, 0, 0], [0, 1, 1, 0], [0, 0, 0, 1]])
+    step = (held / held.sum(0)).T @ (held / held.sum(1, keepdims=True))
+    want = np.linalg.solve(np.eye(4) - 0.6 * step, 0.4 * np.array([1, 0, 0, 0]))
+    warehouse = Warehouse(spark, os.path.join(tmp_folder, "exposure"))
+    got = exposure.insolvency_exposure(table, warehouse, passed_on=0.6, settled=1e-7).orderBy("company_number").collect()
+    assert [r.company_number for r in got] == list("ABCD")
+    assert np.allclose([r.exposure for r in got], want, atol=2e-6)
+    assert exposure.insolvency_exposure(table.limit(0), warehouse).count() == 0
