@@ -2,12 +2,13 @@
 
 The vectors are dealt to overlapping shards around sampled centres, each to its
 nearest few; a shard that grows large gets centres of its own, so shards keep
-their size however many vectors there are. Every shard builds a flat graph: candidates are a vector's nearest
-neighbours and some random ones, and robust pruning drops a candidate that lies
-closer to one already chosen. The lists that a vector got in its shards are
-united, and each shard then searches the united graph from its medoid: greedily
-to the query's neighbourhood, then outwards through everything within range. A
-cosine in double precision decides on each link. An audit compares a sample with
+their size however many vectors there are. Every shard builds a flat graph:
+candidates are a vector's nearest neighbours and some random ones, and robust
+pruning drops a candidate that lies closer to one already chosen. The lists that
+a vector got in its shards are united, and each shard then searches the united
+graph from its medoid: greedily to the query's neighbourhood, then outwards
+through everything within range. A cosine in double precision decides on each
+link. An audit compares a sample with
 all vectors; if too few links were found, the search runs again with more overlap,
 and fails if the largest overlap finds too few as well. Probes, made from sampled
 vectors to lie just within the threshold, are searched along with the rest, so the
@@ -181,6 +182,16 @@ def searched(table: pa.Table, threshold: float) -> pa.Table:
     return pa.table({"id": ids[told], "links": links[told], "root": root[told]})
 
 
+def sampled(vectors: DataFrame, count: int, seed: int) -> DataFrame:
+    """The ``count`` vectors whose hashes are least.
+
+    Each partition would send that many to be merged, so those far above the expected limit are left out first.
+    """
+    value, share = F.xxhash64("vector", F.lit(seed)), (2 * count + 50) / max(1, vectors.count())
+    few = vectors.where(value < -(1 << 63) + int(share * (1 << 64))) if share < 1 else vectors
+    return few.orderBy(value, "id").limit(count)
+
+
 def apart(x: np.ndarray) -> np.ndarray:
     """The vectors that lie apart from those kept before them, so that a dense group gives one centre."""
     kept = np.empty_like(x)
@@ -205,7 +216,7 @@ def dealt(vectors: DataFrame, total: int, overlap: int) -> DataFrame:
 
     A shard's number is its parent's times CENTRES plus its own place, so each level has a range of its own.
     """
-    sample = vectors.orderBy(F.xxhash64("vector"), "id").limit(min(1 + total * overlap // SHARD, CENTRES - 1))
+    sample = sampled(vectors, min(1 + total * overlap // SHARD, CENTRES - 1), 0)
     middle = vectors.sparkSession.sparkContext.broadcast(apart(matrix(sample.select("vector").toArrow()["vector"])))
 
     def first_level(batches):
@@ -282,7 +293,7 @@ def links_of(vectors: DataFrame, total: int, overlap: int, threshold: float) ->
 
 def probes(vectors: DataFrame, threshold: float) -> DataFrame:
     """Vectors without copies and with negative ids, each linked with a sampled one of ``vectors``."""
-    x = matrix(vectors.orderBy(F.xxhash64("vector", F.lit(2)), "id").limit(PROBES).select("vector").toArrow()["vector"])
+    x = matrix(sampled(vectors, PROBES, -2).select("vector").toArrow()["vector"])
     rng = np.random.default_rng(len(x))
     side = rng.normal(size=x.shape)
     side -= (side * x).sum(1, keepdims=True) * x
@@ -302,7 +313,7 @@ def recall(vectors: DataFrame, found: DataFrame, threshold: float) -> float:
     Links are counted against all vectors. Every linked vector weighs the same, so a large group cannot hide others' misses.
     Probes have a mean of their own, and the lower one counts; without any link to measure it is 0.
     """
-    drawn = vectors.where("copies > 0").orderBy(F.xxhash64("vector", F.lit(1)), "id").limit(AUDITED)
+    drawn = sampled(vectors.where("copies > 0"), AUDITED, -1)
     sample = drawn.unionByName(vectors.where("copies = 0")).toArrow()
     ids = sample["id"].to_numpy()
     asked = vectors.sparkSession.sparkContext.broadcast((ids, matrix(sample["vector"])))

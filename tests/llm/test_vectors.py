@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from regwatch.llm import vectors
@@ -108,3 +109,9 @@ def test_an_audit_without_links_is_no_pass(spark):
     assert vectors.recall(known, nothing, 0.95) == 0.0
     made = vectors.probes(known, 0.95)
     assert made.count() == 2 and vectors.recall(known.unionByName(made), nothing, 0.95) == 0.0
+
+
+def test_a_sample_is_that_of_the_whole_table(spark):
+    table = spark.range(5000).selectExpr("id", "array(id / 7, 1.0D) vector").cache()
+    whole = table.orderBy(F.xxhash64("vector", F.lit(3)), "id").limit(40)
+    assert [r.id for r in vectors.sampled(table, 40, 3).collect()] == [r.id for r in whole.collect()]
