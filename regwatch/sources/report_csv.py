@@ -18,6 +18,8 @@ WRITE_OPTIONS = {
     "emptyValue": '""',
     "dateFormat": "yyyy-MM-dd",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    # Fields may span lines, so each file is read whole by one task.
+    "maxRecordsPerFile": "1000000",
 }
 
 # The report import: header skipped, typed by the given schema, values that do
@@ -38,7 +40,7 @@ READ_OPTIONS = {
 
 
 def export_report(df: DataFrame, path: str) -> None:
-    """Write ``df`` as CSV files with a header row under ``path``."""
+    """Write ``df`` under ``path`` as CSV files of at most a million rows, each with a header row."""
     df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
 
 

@@ -57,3 +57,11 @@ def test_report_csv_round_trip(spark, tmp_folder):
     assert back.company_name == 'A "Q", LTD\nline two' and back.company_status is None
     assert back.post_town == "  PADDED "
     assert back.risk_score == 7 and back.is_enriched is True and back.flag_dormant == 1
+
+
+def test_large_report_is_written_in_files_of_bounded_size(spark, tmp_path):
+    path = str(tmp_path / "large")
+    export_report(spark.range(0, 1_000_001, 1, 1), path)
+    back = read_report(spark, path, "id long")
+    assert len(back.inputFiles()) == 2
+    assert back.selectExpr("count(id)", "count(distinct id)").first()[:] == (1_000_001, 1_000_001)
