@@ -129,3 +129,12 @@ def test_split_that_becomes_empty_stays_empty(spark, tmp_path):
     assert table.read().count() == 2
     table.write(1, only.limit(0), table.touched(only))
     assert table.read().count() == 0
+
+
+def test_splits_of_a_small_table_are_written_by_several_tasks(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "table"), "k string, v int", "k")
+    first = spark.createDataFrame([(f"k{i}", i) for i in range(200)], "k string, v int")
+    table.write(0, first, table.touched(first))
+    tasks = {os.path.basename(f).split("-")[1] for f in table.read().inputFiles()}
+    assert len(tasks) > 1
+    assert rows(table.read()) == rows(first)
