@@ -138,3 +138,16 @@ def test_splits_of_a_small_table_are_written_by_several_tasks(spark, tmp_path):
     tasks = {os.path.basename(f).split("-")[1] for f in table.read().inputFiles()}
     assert len(tasks) > 1
     assert rows(table.read()) == rows(first)
+
+
+def test_opening_a_table_starts_no_job(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "table"), "k string, v int", "k")
+    first = spark.range(2000).selectExpr("cast(id as string) k", "cast(id as int) v")
+    table.write(0, first, table.touched(first))
+    spark.sparkContext.setJobGroup("opening", "open the table")
+    try:
+        stored = table.read()
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("opening")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert rows(stored) == rows(first)
